@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from healthlens import schemas as S
 from healthlens.functions import expressions as E
 from healthlens.operators.feeds import event_scan_timed, filter_event_name, time_filter_before_parse
+from healthlens.session import spread
 from healthlens.sources.events import xml_is_valid
 
 KEY = ["sql_instance", "event_time"]
@@ -46,17 +47,23 @@ def diagnostics_in_range(raw: DataFrame, date_from=None, date_to=None) -> DataFr
     lo = E.to_utc(date_from, E.OPEN_FROM)
     hi = E.to_utc(date_to, E.OPEN_TO)
     selected = filter_event_name(raw, S.HEALTH_SESSION, S.DIAGNOSTICS_EVENT_NAME)
-    return time_filter_before_parse(selected, lo, hi)
+    return spread(time_filter_before_parse(selected, lo, hi))
 
 
-def parse_diagnostics(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
-    """Valid diagnostics events with the component each carries."""
+def diagnostics_components(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
+    """Valid diagnostics events with their text and the component each carries."""
     timed = diagnostics_in_range(raw, date_from, date_to)
     return event_scan_timed(timed).select(
-        "sql_instance", "raw_time", "event_time", component_name(F.col("event_data")).alias("component")
+        "sql_instance", "raw_time", "event_time", component_name(F.col("event_data")).alias("component"),
+        "event_data",
     )
 
 
+def parse_diagnostics(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
+    """Valid diagnostics events with the component each carries."""
+    return diagnostics_components(raw, date_from, date_to).drop("event_data")
+
+
 def sample_rows(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
     """One row per ``(sql_instance, event_time)`` that has any kept component.
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from healthlens import schemas as S
 from healthlens.functions import expressions as E
-from healthlens.sources.events import event_scan, with_times
+from healthlens.session import spread
+from healthlens.sources.events import event_scan, well_formed, with_times
 
 SCHEDULER_LOOKBACK = dt.timedelta(minutes=6)
 
@@ -61,15 +62,13 @@ def feed(raw: DataFrame, name: str, date_from=None, date_to=None) -> DataFrame:
     hi = E.to_utc(date_to, E.OPEN_TO)
     if name == "scheduler_monitor":
         lo = lo - SCHEDULER_LOOKBACK
-    selected = filter_event_name(raw, session, event_name)
+    selected = spread(filter_event_name(raw, session, event_name))
     in_range = time_filter_before_parse(selected, lo, hi)
     return event_scan_timed(in_range).select("sql_instance", "raw_time", "event_data")
 
 
 def event_scan_timed(timed: DataFrame) -> DataFrame:
     """The XML validity check for rows that already carry their times."""
-    from healthlens.sources.events import well_formed
-
     return timed.filter(well_formed(F.col("event_data")))
 
 
@@ -80,7 +79,6 @@ def all_feeds(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
     """
     lo = E.to_utc(date_from, E.OPEN_FROM)
     hi = E.to_utc(date_to, E.OPEN_TO)
-    timed = with_times(raw)
     tag = None
     for name, (session, event_name) in FEEDS.items():
         start = lo - SCHEDULER_LOOKBACK if name == "scheduler_monitor" else lo
@@ -95,3 +93,10 @@ def all_feeds(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
     pushed = raw.filter(F.col("session").isin(*S.SESSIONS) & F.col("object_name").isin(*names))
     timed = with_times(pushed).withColumn("feed", tag)
     return event_scan_timed(timed.filter(F.col("feed").isNotNull()))
+
+
+# DuckDB statement for the name filter, which involves no XML.
+WAIT_INFO_EVENTS_SQL = """
+SELECT sql_instance, session, file_name, file_offset, object_name, event_data
+FROM raw_events WHERE session = 'system_health' AND object_name = 'wait_info'
+"""

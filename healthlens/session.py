@@ -35,3 +35,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/healthlens-{name}-{uuid.uuid4().hex}"
+
+
+def share(df):
+    """Keeps a DataFrame that several branches of one plan read.
+
+    Without it every branch would re-run the scan and the XML parse, because
+    column pruning makes the branches' exchanges differ.  Lost executors only
+    cost a recomputation of their partitions from the lineage.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def spread(df):
+    """Round-robins a DataFrame over the cluster's cores when the input has
+    fewer splits than cores, so CPU-heavy parsing is not left to a few tasks.
+    Large inputs already have many splits and pass through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
