@@ -103,16 +103,23 @@ def wait_summary(deltas: DataFrame) -> DataFrame:
     )
 
 
+def _ordered(item, distinct_events: bool):
+    items = F.sort_array(F.collect_list(item))
+    return F.array_distinct(items) if distinct_events else items
+
+
 # Bucket of the first aggregation level when concatenating scheduler events.
 _DOCUMENT_BUCKET_MS = 60 * E.MINUTE_MS
 
 
-def scheduler_events_xml(assigned: DataFrame) -> DataFrame:
+def scheduler_events_xml(assigned: DataFrame, distinct_events: bool = False) -> DataFrame:
     """One XML document per sample from its assigned scheduler events, in
     order of minute, raw time and text.
 
     Events are first concatenated per sample and hour, then the hourly parts
     are joined in order, so no single sort holds all of a long interval.
+    With ``distinct_events`` an event exported more than once (same time and
+    text) appears once.
     """
     wrapped = F.concat(F.lit("<event_data>"), F.col("event_xml"), F.lit("</event_data>"))
     parts = (
@@ -121,7 +128,7 @@ def scheduler_events_xml(assigned: DataFrame) -> DataFrame:
         .agg(
             F.array_join(
                 F.transform(
-                    F.sort_array(F.collect_list(F.struct("scheduler_time", "scheduler_raw_time", "event_xml", wrapped.alias("w")))),
+                    _ordered(F.struct("scheduler_time", "scheduler_raw_time", "event_xml", wrapped.alias("w")), distinct_events),
                     lambda s: s["w"],
                 ),
                 "",

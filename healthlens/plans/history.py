@@ -42,12 +42,18 @@ def _create(spark: SparkSession, table: str, fields, partition: str | None, loca
     parts = f" PARTITIONED BY (`{partition}`)" if partition else ""
     loc = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(fields)}) USING parquet{parts}{loc}")
-    if partition and location:
+    if partition and location and _exists(spark, location):
         # Files already at the location become the table's content.
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return True
 
 
+def _exists(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def table_location(spark: SparkSession, table: str) -> str | None:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"] if rows else None

@@ -115,7 +115,8 @@ def report_from_samples(
     report = base.join(summary, KEY, "left")
     if include_xml:
         intervals = W.sample_intervals(samples, date_from)
-        docs = A.scheduler_events_xml(W.assign_scheduler_events(intervals, scheduler, floors))
+        # Exported copies of one scheduler event must not change the report.
+        docs = A.scheduler_events_xml(W.assign_scheduler_events(intervals, scheduler, floors), distinct_events=True)
         report = report.join(docs, KEY, "left")
     return _finish(report, include_xml, keep_xml_columns)
 

@@ -73,8 +73,14 @@ def history_stream(
     now=None,
     lateness: dt.timedelta = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = None,
+    source_complete: bool = False,
 ) -> None:
-    """Consumes every file that has arrived, then loads the held-back tail."""
+    """Consumes every file that has arrived so far.
+
+    Samples newer than ``lateness`` before a server's latest event stay
+    staged until later files move past them; with ``source_complete`` (no
+    more files will come) they are loaded at the end as well.
+    """
     H.history_create(spark, table)
     _create_staging(spark, staging_table, staging_location)
 
@@ -96,4 +102,5 @@ def history_stream(
         .start()
     )
     query.awaitTermination()
-    H.history_load(spark, staged(), table, retention_days, now)
+    if source_complete:
+        H.history_load(spark, staged(), table, retention_days, now)
