@@ -16,6 +16,7 @@ uses a stored appearance whenever its input no longer holds an earlier one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -132,6 +133,19 @@ def history_append(spark: SparkSession, table: str, report: DataFrame) -> None:
     _as_history_rows(report).sortWithinPartitions("event_date", *KEY).write.insertInto(table)
 
 
+def overwrite_partition(spark: SparkSession, table: str, rows: DataFrame, column: str, value_sql: str) -> None:
+    """Replaces one partition of a catalog table with ``rows``; the other
+    partitions are untouched whatever the session's overwrite mode."""
+    view = f"rows_{uuid.uuid4().hex}"
+    columns = [c for c in spark.table(table).columns if c != column]
+    rows.select(*columns).createOrReplaceTempView(view)
+    try:
+        names = ", ".join(f"`{c}`" for c in columns)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {value_sql}) SELECT {names} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def history_retention(spark: SparkSession, table: str, retention_days: int | None, now=None) -> None:
     """Removes rows older than ``now`` minus ``retention_days``, for every
     server; a row exactly at the bound stays.  NULL, 0 or less keeps all.
@@ -153,9 +167,7 @@ def history_retention(spark: SparkSession, table: str, retention_days: int | Non
         if survivors.isEmpty():
             expired.append(bound_date)
         else:
-            survivors.select(*S.HISTORY_COLUMNS).write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).insertInto(table)
+            overwrite_partition(spark, table, survivors, "event_date", f"DATE'{bound_date.isoformat()}'")
     if expired:
         specs = ", ".join(f"PARTITION (event_date = DATE'{d.isoformat()}')" for d in expired)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")

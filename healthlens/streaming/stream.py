@@ -88,9 +88,7 @@ def history_stream(
         return spark.table(staging_table).drop("batch_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).insertInto(staging_table)
+        H.overwrite_partition(spark, staging_table, batch, "batch_id", str(int(batch_id)))
         events = staged()
         H.history_load(spark, events, table, retention_days, now, ready_before=_ready_before(events, lateness))
 
