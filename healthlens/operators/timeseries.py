@@ -20,6 +20,8 @@ KEY = ["sql_instance", "event_time"]
 
 # Bucket width of the interval join; about three sample intervals.
 SCHEDULER_BUCKET_MS = 15 * E.MINUTE_MS
+# Join bucket of events that fall before a server's first sample.
+FIRST_INTERVAL = -(2**62)
 
 
 def sample_intervals(samples: DataFrame, date_from=None) -> DataFrame:
@@ -123,32 +125,33 @@ def assign_scheduler_events(intervals: DataFrame, events: DataFrame, floors: Dat
         F.col("raw_time").alias("scheduler_raw_time"),
         "event_xml",
     )
-    first = iv.filter(F.col("rn") == 1).select(
-        "sql_instance", F.col("event_time").alias("first_time"), F.col("prev_event_time").alias("first_prev")
+    first = iv.filter(F.col("rn") == 1).select("sql_instance", F.col("event_time").alias("first_time"))
+    # Events before a server's first sample all fall in its first interval and
+    # share the bucket FIRST_INTERVAL; later events use their time bucket.
+    keyed = ev.join(first, "sql_instance", "inner").select(
+        "sql_instance",
+        "scheduler_time",
+        "scheduler_raw_time",
+        "event_xml",
+        F.when(F.col("scheduler_time") < F.col("first_time"), F.lit(FIRST_INTERVAL))
+        .otherwise(E.time_bucket(F.col("scheduler_time"), SCHEDULER_BUCKET_MS))
+        .alias("bucket"),
     )
-    with_first = ev.join(first, "sql_instance", "inner")
-    early = with_first.filter(
-        (F.col("scheduler_time") >= F.col("first_prev")) & (F.col("scheduler_time") < F.col("first_time"))
-    ).select(
-        "sql_instance", F.col("first_time").alias("event_time"), "scheduler_time", "scheduler_raw_time", "event_xml"
+    last_minute = F.col("event_time") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))
+    later_buckets = F.explode(
+        F.sequence(
+            E.time_bucket(F.col("prev_event_time"), SCHEDULER_BUCKET_MS),
+            E.time_bucket(last_minute, SCHEDULER_BUCKET_MS),
+        )
     )
-    later_events = with_first.filter(F.col("scheduler_time") >= F.col("first_time")).select(
-        "sql_instance", "scheduler_time", "scheduler_raw_time", "event_xml",
-        E.time_bucket(F.col("scheduler_time"), SCHEDULER_BUCKET_MS).alias("bucket"),
+    buckets = iv.filter(F.col("prev_event_time") < F.col("event_time"))
+    first_rows = buckets.filter(F.col("rn") == 1).select(
+        "sql_instance", "event_time", "prev_event_time", F.lit(FIRST_INTERVAL).alias("bucket")
     )
-    last_minute = F.col("event_time") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(1))
-    buckets = iv.filter(F.col("rn") > 1).select(
-        "sql_instance",
-        "event_time",
-        "prev_event_time",
-        F.explode(
-            F.sequence(
-                E.time_bucket(F.col("prev_event_time"), SCHEDULER_BUCKET_MS),
-                E.time_bucket(last_minute, SCHEDULER_BUCKET_MS),
-            )
-        ).alias("bucket"),
-    ).filter(F.col("prev_event_time") < F.col("event_time"))
-    later = later_events.join(buckets, ["sql_instance", "bucket"], "inner").filter(
+    later_rows = buckets.filter(F.col("rn") > 1).select(
+        "sql_instance", "event_time", "prev_event_time", later_buckets.alias("bucket")
+    )
+    matched = keyed.join(first_rows.unionByName(later_rows), ["sql_instance", "bucket"], "inner").filter(
         (F.col("scheduler_time") >= F.col("prev_event_time")) & (F.col("scheduler_time") < F.col("event_time"))
-    ).select("sql_instance", "event_time", "scheduler_time", "scheduler_raw_time", "event_xml")
-    return early.unionByName(later)
+    )
+    return matched.select("sql_instance", "event_time", "scheduler_time", "scheduler_raw_time", "event_xml")
