@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from healthlens import schemas as S
 from healthlens.functions import expressions as E
-from healthlens.operators.feeds import event_scan_timed, filter_event_name, time_filter_before_parse
+from healthlens.operators.feeds import keep_well_formed, filter_event_name, time_filter_before_parse
 from healthlens.session import spread
 from healthlens.sources.events import xml_is_valid
 
@@ -53,7 +53,7 @@ def diagnostics_in_range(raw: DataFrame, date_from=None, date_to=None) -> DataFr
 def diagnostics_components(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
     """Valid diagnostics events with their text and the component each carries."""
     timed = diagnostics_in_range(raw, date_from, date_to)
-    return event_scan_timed(timed).select(
+    return keep_well_formed(timed).select(
         "sql_instance", "raw_time", "event_time", component_name(F.col("event_data")).alias("component"),
         "event_data",
     )

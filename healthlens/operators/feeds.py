@@ -64,10 +64,10 @@ def feed(raw: DataFrame, name: str, date_from=None, date_to=None) -> DataFrame:
         lo = lo - SCHEDULER_LOOKBACK
     selected = spread(filter_event_name(raw, session, event_name))
     in_range = time_filter_before_parse(selected, lo, hi)
-    return event_scan_timed(in_range).select("sql_instance", "raw_time", "event_data")
+    return keep_well_formed(in_range).select("sql_instance", "raw_time", "event_data")
 
 
-def event_scan_timed(timed: DataFrame) -> DataFrame:
+def keep_well_formed(timed: DataFrame) -> DataFrame:
     """The XML validity check for rows that already carry their times."""
     return timed.filter(well_formed(F.col("event_data")))
 
@@ -88,11 +88,10 @@ def all_feeds(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
             & F.col("raw_time").between(E.ts_lit(start), E.ts_lit(hi))
         )
         tag = F.when(cond, F.lit(name)) if tag is None else tag.when(cond, F.lit(name))
-    pairs = [(s, n) for s, n in FEEDS.values()]
-    names = sorted({n for _, n in pairs})
+    names = sorted({n for _, n in FEEDS.values()})
     pushed = raw.filter(F.col("session").isin(*S.SESSIONS) & F.col("object_name").isin(*names))
     timed = with_times(pushed).withColumn("feed", tag)
-    return event_scan_timed(timed.filter(F.col("feed").isNotNull()))
+    return keep_well_formed(timed.filter(F.col("feed").isNotNull()))
 
 
 # DuckDB statement for the name filter, which involves no XML.

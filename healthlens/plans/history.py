@@ -136,14 +136,17 @@ def history_append(spark: SparkSession, table: str, report: DataFrame) -> None:
 def overwrite_partition(spark: SparkSession, table: str, rows: DataFrame, column: str, value_sql: str) -> None:
     """Replaces one partition of a catalog table with ``rows``; the other
     partitions are untouched whatever the session's overwrite mode."""
+    # The rows' own session sees the view; inside a streaming batch that is
+    # not the session the job was started with.
+    session = rows.sparkSession
     view = f"rows_{uuid.uuid4().hex}"
-    columns = [c for c in spark.table(table).columns if c != column]
+    columns = [c for c in session.table(table).columns if c != column]
     rows.select(*columns).createOrReplaceTempView(view)
     try:
         names = ", ".join(f"`{c}`" for c in columns)
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {value_sql}) SELECT {names} FROM {view}")
+        session.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = {value_sql}) SELECT {names} FROM {view}")
     finally:
-        spark.catalog.dropTempView(view)
+        session.catalog.dropTempView(view)
 
 
 def history_retention(spark: SparkSession, table: str, retention_days: int | None, now=None) -> None:
