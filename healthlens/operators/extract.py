@@ -4,7 +4,7 @@ Each diagnostics event carries one component of a sample.  The payload is
 parsed exactly once, with a narrow declared schema, and the events are then
 grouped by ``(sql_instance, event_time)``: per component the earliest valid
 event wins (earliest raw_time, then smallest text).  That single grouping
-replaces the reference's separate component tables and their joins, and
+replaces separate per-component tables and the joins between them, and
 yields one *sample row* holding the four kept components side by side.  All
 metric, detail and fragment tables below are projections of that row.
 """
