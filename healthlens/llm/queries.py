@@ -3,9 +3,16 @@ conversations and embeddings.  Each takes (spark, tables folder)."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
+from healthlens.llm.decontaminate import find_test_passages
+from healthlens.llm.quality import fit_quality, quality_score
 from healthlens.llm.simhash import near_duplicates
+from healthlens.llm.token_counts import token_count
+
+GOOD_QUALITY = 0.7
 
 
 def _table(spark, tables, name):
@@ -16,3 +23,36 @@ def simhash_groups(spark, tables):
     """Every document with its SimHash fingerprint and near-duplicate group."""
     found = near_duplicates(_table(spark, tables, "documents"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark, tables):
+    """Every document with the words and the items it shares with the benchmark."""
+    found = find_test_passages(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def _remainder(divisor):
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def quality_scores(spark, tables):
+    """Every document's quality score; ids with remainder 2 of 4 teach nothing."""
+    docs = _table(spark, tables, "documents")
+    labels = _table(spark, tables, "labels").where(_remainder(4) != 2)
+    score = quality_score(F.col("text"), fit_quality(docs, labels))
+    return docs.select("doc_id", (_remainder(4) == 2).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= GOOD_QUALITY).cast("int")
+    )
+
+
+def token_counts(spark, tables):
+    """Every document's bytes and tokens, and whether it exceeds a context of 2,048."""
+    text = F.coalesce("text", F.lit(""))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = _table(spark, tables, "documents").select(
+        "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_count(F.col("text"), path).alias("n_tokens")
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)

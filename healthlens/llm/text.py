@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
 
@@ -28,3 +29,11 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:
         size += len(text)
     if held:
         yield held
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with as many underscores as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
