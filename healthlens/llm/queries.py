@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from healthlens.llm.decontaminate import find_test_passages
 from healthlens.llm.quality import fit_quality, quality_score
 from healthlens.llm.simhash import near_duplicates
+from healthlens.llm.source_mix import mix_sources
 from healthlens.llm.token_counts import token_count
 
 GOOD_QUALITY = 0.7
@@ -56,3 +57,9 @@ def token_counts(spark, tables):
         "doc_id", F.octet_length(text).cast("long").alias("n_bytes"), token_count(F.col("text"), path).alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def source_mix(spark, tables):
+    """Every document with the words that a mix of all sources takes from it."""
+    mixed = mix_sources(_table(spark, tables, "documents"), weights=(3, 1, 2), share=1.5, most_copies=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
