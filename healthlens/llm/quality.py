@@ -19,14 +19,17 @@ from healthlens.llm.text import texts
 TOKEN = re.compile(rb"[a-z0-9\x80-\xff]+|[^\sa-z0-9\x80-\xff]+")
 BUCKET_BITS = 18
 TRAINING_ROWS = 8000
+SHORT = 60
 
 
 def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Buckets and weights of a text's word 1- and 2-grams.
 
-    Weights are the square roots of the n-grams' shares, so their squares add
-    up to 1 for texts of every length.  Bucket 0 is the constant; an empty text
-    has nothing else.  Words of capitals keep a mark of that.
+    Weights are the square roots of the n-grams' shares, so long texts weigh no
+    more than others.  Each text is taken as `SHORT` n-grams longer than it is:
+    the few words of a short one then say little against the constant, which is
+    bucket 0 and all that an empty text has.  All pairs of a word with itself
+    are one 2-gram, as any word may be repeated without end.
     """
     tokens = TOKEN.findall(text.lower())
     if not tokens:
@@ -34,9 +37,10 @@ def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     known: dict[bytes, int] = {t: xxhash.xxh64_intdigest(t) for t in set(tokens)}
     one = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
     two = (one[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (one[1:] >> np.uint64(7))
+    two[one[:-1] == one[1:]] = 1
     grams = np.concatenate([one, two]) * np.uint64(0xD6E8FEB86659FD93)
     buckets, times = np.unique((grams >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), return_counts=True)
-    return np.append(buckets + 1, 0), np.append(np.sqrt(times / len(grams)), 1.0)
+    return np.append(buckets + 1, 0), np.append(np.sqrt(times / (len(grams) + SHORT)), 1.0)
 
 
 @dataclass
@@ -66,12 +70,13 @@ class FollowTheLeader:
 
 def fit_quality(
     docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text",
-    max_rows: int = TRAINING_ROWS, passes: int = 4,
+    max_rows: int = TRAINING_ROWS, updates: int = 24_000,
 ) -> np.ndarray:
     """Weights of the quality model, learned from labelled documents.
 
     Of the labelled ids about `max_rows` at most are taken, by their hash, so
-    the same ids serve every time.  Only their features come to the driver.
+    the same ids serve every time.  Only their features come to the driver, where
+    the model passes over them until it has made about `updates` updates.
     Ids or labels that are null and ids with contradicting labels teach
     nothing.  Without any labels all texts score 0.5.
     """
@@ -97,7 +102,7 @@ def fit_quality(
     label = rows["label"].to_pylist()
     at, x = rows["at"].combine_chunks(), rows["x"].combine_chunks()
     model = FollowTheLeader()
-    for _ in range(passes):
+    for _ in range(min(40, -(-updates // max(1, len(order))))):
         for i in order:
             model.learn(at[i].values.to_numpy(), x[i].values.to_numpy(), label[i])
     return model.weights()

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from healthlens.llm.decontaminate import find_test_passages
+from healthlens.llm.personal_data import RULES, find_personal_data, fit_spans, listed
 from healthlens.llm.quality import fit_quality, quality_score
 from healthlens.llm.simhash import near_duplicates
 from healthlens.llm.source_mix import mix_sources
@@ -63,3 +64,11 @@ def source_mix(spark, tables):
     """Every document with the words that a mix of all sources takes from it."""
     mixed = mix_sources(_table(spark, tables, "documents"), weights=(3, 1, 2), share=1.5, most_copies=2)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def personal_data(spark, tables):
+    """Every document's personal data: counts, the proved spans' digest, all spans."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, fit_spans(docs), into="found").select("doc_id", "found.*")
+    counts = [F.size(F.array_remove(F.transform("base", lambda s: s["kind"] == F.lit(i)), False)).cast("long").alias(f"n_{k}") for i, k in enumerate(RULES)]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
