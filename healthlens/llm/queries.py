@@ -7,7 +7,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from healthlens.llm.chat_format import conversation_digests, format_conversations
 from healthlens.llm.decontaminate import find_test_passages
+from healthlens.llm.embedding_dedup import near_vectors
+from healthlens.llm.licenses import fit_licenses, license_scan
 from healthlens.llm.personal_data import RULES, find_personal_data, fit_spans, listed
 from healthlens.llm.quality import fit_quality, quality_score
 from healthlens.llm.simhash import near_duplicates
@@ -72,3 +75,20 @@ def personal_data(spark, tables):
     found = find_personal_data(docs, fit_spans(docs), into="found").select("doc_id", "found.*")
     counts = [F.size(F.array_remove(F.transform("base", lambda s: s["kind"] == F.lit(i)), False)).cast("long").alias(f"n_{k}") for i, k in enumerate(RULES)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_embeddings(spark, tables):
+    """Every embedding with its links at cosine 0.9, its group, and whether it is kept."""
+    found = near_vectors(_table(spark, tables, "embeddings"), cosine=0.9)
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def formatted_conversations(turns):
+    """Formats a table of conversations and digests what the result reads back as."""
+    return conversation_digests(format_conversations(turns))
+
+
+def license_notices(spark, tables):
+    """Every paragraph of a document that reads like a licence notice, with its family."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return license_scan(docs, fit_licenses(docs))
