@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from healthlens.llm.chat_format import conversation_digests, format_conversations
 from healthlens.llm.decontaminate import find_test_passages
 from healthlens.llm.embedding_dedup import near_vectors
+from healthlens.llm import language_model
 from healthlens.llm.licenses import fit_licenses, license_scan
 from healthlens.llm.personal_data import RULES, find_personal_data, fit_spans, listed
 from healthlens.llm.quality import fit_quality, quality_score
@@ -92,3 +93,11 @@ def license_notices(spark, tables):
     """Every paragraph of a document that reads like a licence notice, with its family."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
     return license_scan(docs, fit_licenses(docs))
+
+
+def language_model_scores(spark, tables):
+    """Every document's language-model score; ids with remainder 2 of 7 teach nothing."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_remainder(7) == 2, F.lit(False))
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).withColumns({"held_out": held_out, "train_tokens": F.lit(model.tokens).cast("long")})
