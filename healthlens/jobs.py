@@ -21,7 +21,7 @@ from healthlens.operators import timeseries as W
 from healthlens.plans import history as H
 from healthlens.plans import report as R
 from healthlens.plans import requests as Q
-from healthlens.session import scratch_path, share
+from healthlens.session import checkpointed, scratch_path
 from healthlens.sources import events as EV
 from healthlens.sources import files as FL
 
@@ -54,7 +54,10 @@ def event_scan(spark, tables):
 
 
 def event_quarantine(spark, tables):
-    return EV.event_quarantine(raw_events(spark, tables))
+    """Writes the quarantined rows to a scratch folder and reads them back."""
+    target = scratch_path(spark, "quarantine")
+    EV.write_quarantine(raw_events(spark, tables), target)
+    return EV.read_quarantine(spark, target)
 
 
 def files_current(spark, tables):
@@ -155,7 +158,7 @@ def memory_manager_counters(spark, tables):
 
 
 def memory_counters(spark, tables):
-    return X.memory_counters(share(_samples(spark, tables)))
+    return X.memory_counters(checkpointed(_samples(spark, tables)))
 
 
 def pending_io_requests(spark, tables):

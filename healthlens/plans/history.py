@@ -26,7 +26,7 @@ from healthlens.functions import expressions as E
 from healthlens.operators import extract as X
 from healthlens.operators import timeseries as W
 from healthlens.plans.report import report_from_samples
-from healthlens.session import share
+from healthlens.session import checkpointed
 
 KEY = ["sql_instance", "event_time"]
 RESUME_DEFAULT = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
@@ -166,11 +166,16 @@ def history_retention(spark: SparkSession, table: str, retention_days: int | Non
     expired = [d for d in dates if d < bound_date]
     if bound > dt.datetime.combine(bound_date, dt.time(), dt.timezone.utc) and bound_date in dates:
         part = spark.table(table).filter(F.col("event_date") == F.lit(bound_date))
-        survivors = part.filter(F.col("event_time") >= E.ts_lit(bound)).checkpoint(eager=True)
+        survivors = part.filter(F.col("event_time") >= E.ts_lit(bound)).transform(checkpointed)
         if survivors.isEmpty():
             expired.append(bound_date)
         else:
             overwrite_partition(spark, table, survivors, "event_date", f"DATE'{bound_date.isoformat()}'")
+    nothing = spark.createDataFrame([], spark.table(table).schema)
+    for date in expired:
+        # Dropping alone would leave the files of a table with its own location,
+        # and the next table made there would list them again.
+        overwrite_partition(spark, table, nothing, "event_date", f"DATE'{date.isoformat()}'")
     if expired:
         specs = ", ".join(f"PARTITION (event_date = DATE'{d.isoformat()}')" for d in expired)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
@@ -192,10 +197,17 @@ def _stored_waits(spark: SparkSession, state: str, waits: DataFrame) -> DataFram
     )
 
 
-def _last_waits(waits: DataFrame) -> DataFrame:
+def _last_waits(waits: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Each wait type's last appearance at or before its server's cut-off.
+
+    Later appearances belong to samples that are not stored yet and will be read
+    again by the load that stores them.
+    """
     order = F.struct("event_time", "waits", "average_wait_time", "max_wait_time")
     return (
         waits.filter(F.col("wait_type").isNotNull())
+        .join(cutoffs, "sql_instance")
+        .filter(F.col("event_time") <= F.col("cutoff"))
         .groupBy("sql_instance", "wait_type")
         .agg(F.max_by(F.struct(*WAIT_STATE_COLUMNS), order).alias("s"))
         .select("s.*")
@@ -225,7 +237,7 @@ def history_load(
     state = _ensure_wait_state(spark, table)
     history = spark.table(table)
     cutoffs = history.groupBy("sql_instance").agg(F.max("event_time").alias("cutoff"))
-    samples = share(X.sample_rows(raw, date_from, date_to))
+    samples = checkpointed(X.sample_rows(raw, date_from, date_to))
     waits = X.wait_details(samples)
     extra = _stored_waits(spark, state, waits)
     scheduler = W.scheduler_events(raw, date_from, date_to) if include_xml else None
@@ -243,10 +255,13 @@ def history_load(
         new = new.join(ready_before, "sql_instance", "inner").filter(
             F.col("event_time") < F.col("ready_before")
         ).drop("ready_before")
-    new = new.join(history.select(*KEY), KEY, "left_anti").checkpoint(eager=True)
-    _last_waits(waits.unionByName(extra)).select(*WAIT_STATE_COLUMNS).write.insertInto(state)
+    new = new.join(history.select(*KEY), KEY, "left_anti").transform(checkpointed)
+    reached = cutoffs.unionByName(new.select("sql_instance", F.col("event_time").alias("cutoff")))
+    reached = reached.groupBy("sql_instance").agg(F.max("cutoff").alias("cutoff"))
+    known = waits.select(*WAIT_STATE_COLUMNS).unionByName(spark.table(state).select(*WAIT_STATE_COLUMNS))
+    last = _last_waits(known, reached).select(*WAIT_STATE_COLUMNS).transform(checkpointed)
+    last.write.insertInto(state, overwrite=True)
     history_append(spark, table, new)
-    samples.unpersist()
     history_retention(spark, table, retention_days, now)
 
 

@@ -18,7 +18,7 @@ from healthlens.functions import expressions as E
 from healthlens.operators import extract as X
 from healthlens.operators import summaries as A
 from healthlens.operators import timeseries as W
-from healthlens.session import share
+from healthlens.session import checkpointed
 
 KEY = ["sql_instance", "event_time"]
 _ALL = list(X.COMPONENT_COLUMNS.values())
@@ -123,14 +123,14 @@ def report_from_samples(
 
 def health_report(raw: DataFrame, date_from=None, date_to=None, include_xml: bool = True) -> DataFrame:
     """The 58-column report, one row per complete sample."""
-    samples = share(X.sample_rows(raw, date_from, date_to))
+    samples = checkpointed(X.sample_rows(raw, date_from, date_to))
     scheduler = W.scheduler_events(raw, date_from, date_to) if include_xml else None
     return report_from_samples(samples, scheduler, date_from, include_xml=include_xml)
 
 
 def health_report_compact(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
     """The report without its six XML columns (52 columns)."""
-    samples = share(X.sample_rows(raw, date_from, date_to))
+    samples = checkpointed(X.sample_rows(raw, date_from, date_to))
     return report_from_samples(samples, None, date_from, include_xml=False, keep_xml_columns=False)
 
 

@@ -19,7 +19,7 @@ from healthlens.operators import extract as X
 from healthlens.operators import timeseries as W
 from healthlens.plans import history as H
 from healthlens.plans.report import report_from_samples
-from healthlens.session import share
+from healthlens.session import checkpointed
 from healthlens.sources.events import with_times
 from healthlens.sources.files import file_selection
 
@@ -63,7 +63,7 @@ def requested_reports(raw: DataFrame, log_files: DataFrame, requests: DataFrame)
     floors = keys.join(
         floors, F.substring_index(keys["sql_instance"], _SEP, 1) == F.substring_index(floors["prefix"], _SEP, 1)
     ).select("sql_instance", E.round_to_minute(F.col("lo")).alias("cutoff"))
-    samples = share(X.sample_rows(keyed))
+    samples = checkpointed(X.sample_rows(keyed))
     report = report_from_samples(samples, W.scheduler_events(keyed), None, floors=floors)
     split = report.withColumn("request_id", F.substring_index("sql_instance", _SEP, 1).cast("bigint")).withColumn(
         "sql_instance", F.expr(f"substr(sql_instance, instr(sql_instance, '{_SEP}') + 1)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,10 +25,16 @@ def build_session(master: str | None = None, app_name: str = "healthlens", conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and scratch tables."""
+    """The shared folder the cluster names for checkpoints and scratch tables.
+
+    Where it names none, as in tests, a folder in the warehouse is used, which
+    all executors reach too.
+    """
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; scratch tables need a shared folder")
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
@@ -37,23 +43,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/healthlens-{name}-{uuid.uuid4().hex}"
 
 
-def share(df):
-    """Keeps a DataFrame that several branches of one plan read.
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows as they are now, written once to the shared checkpoint folder.
 
-    Without it every branch would re-run the scan and the XML parse, because
-    column pruning makes the branches' exchanges differ.  Lost executors only
-    cost a recomputation of their partitions from the lineage.
+    Several branches of a plan can read them without running what made them
+    again, lost executors cost nothing, and as nothing is cached by plan, the
+    next call sees whatever has arrived since.
     """
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def spread(df):
-    """Round-robins a DataFrame over the cluster's cores when the input has
-    fewer splits than cores, so CPU-heavy parsing is not left to a few tasks.
-    Large inputs already have many splits and pass through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from healthlens import schemas as S
 from healthlens.functions import expressions as E
 
-# Root element check: optional declaration and comments, then <event ...>,
-# and nothing but white space after the closing tag.
-_ROOT_IS_EVENT = r"(?s)^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--.*?-->\s*)*<event[\s/>].*(?:</event\s*>|/>)\s*$"
+# One event element, with nothing but a declaration, comments and white space
+# around it.  Its end tag comes once; see xml_is_valid.
+_ASIDE = r"(?:<!--.*?-->\s*)*"
+_ROOT_IS_EVENT = rf"(?s)^\s*(?:<\?xml[^>]*\?>\s*)?{_ASIDE}(?:<event[^<>]*/>|<event[\s>].*</event\s*>)\s*{_ASIDE}$"
+_TWO_ENDS = r"(?s)</event\s*>.*</event\s*>"
 
 
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +46,8 @@ def with_times(events: DataFrame) -> DataFrame:
 
 def xml_is_valid(parsed: Column, event_data: Column) -> Column:
     """True when the parse found no corruption and the root element is event."""
-    return parsed.getField(S.CORRUPT_RECORD).isNull() & event_data.rlike(_ROOT_IS_EVENT)
+    alone = event_data.rlike(_ROOT_IS_EVENT) & ~event_data.rlike(_TWO_ENDS)
+    return parsed.getField(S.CORRUPT_RECORD).isNull() & alone
 
 
 def well_formed(event_data: Column) -> Column:
@@ -77,3 +81,13 @@ def event_quarantine(raw: DataFrame) -> DataFrame:
         .filter(F.col("reason").isNotNull())
         .select(*S.RAW_COLUMNS, "reason")
     )
+
+
+def write_quarantine(raw: DataFrame, target: str) -> None:
+    """Adds the quarantined rows to the Parquet files below `target`, by reason."""
+    event_quarantine(raw).write.mode("append").partitionBy("reason").parquet(target)
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    fields = [*S.RAW_EVENTS.fields, StructField("reason", StringType())]
+    return read_table(spark, target, StructType(fields))

@@ -20,7 +20,7 @@ from healthlens import schemas as S
 from healthlens.operators.feeds import all_feeds
 from healthlens.plans import history as H
 from healthlens.plans.staging import PARTITIONS, staged_rows
-from healthlens.sources.events import with_times
+from healthlens.sources.events import event_scan
 
 DEFAULT_LATENESS = dt.timedelta(hours=4)
 
@@ -53,9 +53,12 @@ def _create_staging(spark: SparkSession, staging: str, location: str | None) ->
 
 
 def _ready_before(staged: DataFrame, lateness: dt.timedelta) -> DataFrame:
+    """Per server, the time up to which its samples are complete: `lateness`
+    before its latest valid event in the health session, which holds everything
+    a sample is made of.  Other sessions' files come at their own times."""
     seconds = int(lateness.total_seconds())
     return (
-        with_times(staged)
+        event_scan(staged.filter(F.col("session") == S.HEALTH_SESSION))
         .groupBy("sql_instance")
         .agg(F.max("raw_time").alias("latest"))
         .select("sql_instance", (F.col("latest") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds))).alias("ready_before"))

@@ -12,10 +12,11 @@ def _plan(df):
 
 def test_report_plan(spark, data_dir):
     raw = EV.read_raw_events(spark, f"{data_dir}/sf0.001/raw_events.parquet")
-    plan = _plan(R.health_report(raw))
+    # The samples are written once, by a job of their own, and then read by the report.
+    samples = _plan(X.sample_rows(raw))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert banned not in plan
-    assert "PushedFilters: [IsNotNull(session), IsNotNull(object_name), EqualTo(session,system_health)" in plan
+        assert banned not in _plan(R.health_report(raw)) and banned not in samples
+    assert "PushedFilters: [IsNotNull(session), IsNotNull(object_name), EqualTo(session,system_health)" in samples
     formatted = R.health_report(raw)._jdf.queryExecution().toString()
     assert "windowspecdefinition(sql_instance" in formatted
 
