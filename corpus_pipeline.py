@@ -16,7 +16,7 @@ from healthlens.llm.quality import fit_quality, quality_score
 from healthlens.llm.queries import GOOD_QUALITY
 from healthlens.llm.simhash import near_duplicates
 from healthlens.llm.source_mix import mix_sources
-from healthlens.session import scratch_path
+from healthlens.session import checkpointed, scratch_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -31,8 +31,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
     name, and its documents stay."""
     groups = near_duplicates(docs, shingle_words=3, max_bits=3)
     dropped = groups.where("doc_id is null and component_id is not null or doc_id <> component_id")
-    names = dropped.select(F.col("doc_id").alias("dropped_id")).distinct().checkpoint()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    names = dropped.select(F.col("doc_id").alias("dropped_id")).distinct().transform(checkpointed)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").transform(checkpointed)
     rest = docs.join(names, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
     if repeated.isEmpty():
         return rest

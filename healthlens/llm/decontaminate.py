@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from healthlens.llm.text import free_name, slices
+from healthlens.session import checkpointed
 
 WINDOW_WORDS = 10
 #: Lower-cases A-Z; every ASCII character but letters and digits ends a word.
@@ -202,5 +203,5 @@ def find_test_passages(
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == i)
         marked = marked.withColumn(found, _searcher(spark, part, window_words)(F.col(text_col), F.col(found)))
         if i + 1 < passes:
-            marked = marked.checkpoint()  # one pass's tables in memory at a time
+            marked = marked.transform(checkpointed)  # one pass's tables in memory at a time
     return marked.withColumns({c: F.col(found)[c] for c in ("n_words", "n_hit", "runs", "item_ids")}).drop(found)

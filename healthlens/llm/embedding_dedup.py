@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from healthlens.llm.graph import connected_components
+from healthlens.session import checkpointed
 
 BUCKET_ROWS = 1000
 TILE_ROWS = 2048
@@ -134,7 +135,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     ).withColumn("class", F.when(F.col("usable"), F.struct(F.xxhash64("vector"), F.hash("vector"))))
     classes = rows.where("usable").groupBy("class").agg(
         F.min("id").alias("node"), F.countDistinct("id").alias("copies"), F.any_value("vector").alias("vector")
-    ).checkpoint()
+    ).transform(checkpointed)
     bits, bands = bands_for(classes.count(), cosine)
     coded = classes.select("node", "copies", "vector", _encoder(bits, bands)(F.col("vector")).alias("c")).select("node", "copies", "vector", "c.*")
     placed = coded.select("*", F.posexplode("keys").alias("band", "bucket")).withColumn("length", F.size("vector"))
@@ -143,12 +144,12 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     tiled = placed.join(tiles, place).withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
     tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     tiled = tiled.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}).drop("other", "tiles")
-    found = tiled.groupBy(*place, "low", "high").applyInArrow(_comparer(cosine), "node long, near long, links long").checkpoint()
+    found = tiled.groupBy(*place, "low", "high").applyInArrow(_comparer(cosine), "node long, near long, links long").transform(checkpointed)
     groups = connected_components(found.select("node", "near"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = classes.select("class", "node", "copies").join(counts, "node", "left").join(groups, "node", "left").select(
         "class", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")
-    ).checkpoint()
+    ).transform(checkpointed)
     return rows.join(named, "class", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )

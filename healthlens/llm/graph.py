@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from healthlens.session import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Labels every linked node with the smallest node it can reach.
@@ -21,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     executors.
     """
     a, b = (F.col(c) for c in links.columns)
-    stars = _checkpoint(
+    stars = checkpointed(
         links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
         .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct()
     )
@@ -38,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(lowest, "high").select(
             F.explode(F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low")))).alias("star")
         )
-        stars = _checkpoint(small.select("star.*").where("high <> low").distinct())
+        stars = checkpointed(small.select("star.*").where("high <> low").distinct())
         before, state = state, _state(stars)
         if state == before:
             break
@@ -46,10 +48,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return stars.select(F.col("high").alias("node"), F.col("low").alias("component")).unionByName(roots)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint()
-
-
 def _state(stars: DataFrame) -> tuple:
     row = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.hash("low", "high").cast("long"))).first()
     return tuple(row)

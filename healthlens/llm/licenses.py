@@ -12,6 +12,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from healthlens.session import checkpointed
+
 #: Usual notices of each licence family.  {v} stands for a version number.
 TEMPLATES = {
     "apache": ["licensed under the apache license version {v}", "licensed under the apache license version {v} the license you may not use this file except in compliance with the license", "apache license version {v} january 2004"],
@@ -63,7 +65,7 @@ def fit_licenses(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE,
     rows = [(family, t.format(v=v)) for family, ts in TEMPLATES.items() for t in ts for v in (VERSIONS if "{v}" in t else [""])]
     notices = spark.createDataFrame(rows, "family string, text string")
     few = docs.select(F.explode(F.slice(F.split(text_col, "\n"), 1, 3)).alias("text")).where("text <> '' and not lower(text) rlike 'licen|copyright|public domain|rights reserved|released'").limit(sample)
-    examples = notices.unionByName(few.select(F.lit("").alias("family"), "text")).select("family", _grams(_words(F.col("text"))).alias("grams")).checkpoint()
+    examples = notices.unionByName(few.select(F.lit("").alias("family"), "text")).select("family", _grams(_words(F.col("text"))).alias("grams")).transform(checkpointed)
     vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=1.0).fit(examples.where("family <> ''"))
     families = ["", *TEMPLATES]
     numbered = vocabulary.transform(examples).withColumn("label", F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1)

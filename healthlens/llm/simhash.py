@@ -13,6 +13,7 @@ from pyspark.sql.functions import arrow_udf
 
 from healthlens.llm.graph import connected_components
 from healthlens.llm.text import texts
+from healthlens.session import checkpointed
 
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
@@ -99,12 +100,12 @@ def near_duplicates(
     Repeated rows stay repeated; a null id belongs to its group but never
     names it, so a group of null ids alone has a null component_id.
     """
-    prints = docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle_words).alias("fingerprint")).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")).checkpoint()
+    prints = docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col), shingle_words).alias("fingerprint")).transform(checkpointed)
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")).transform(checkpointed)
     groups = connected_components(near_fingerprints(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     member = distinct.join(groups, "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = member.join(smallest, "component").select("fingerprint", "component_id").checkpoint()
+    named = member.join(smallest, "component").select("fingerprint", "component_id").transform(checkpointed)
     return prints.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")

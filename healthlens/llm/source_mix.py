@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthlens.llm.text import free_name
+from healthlens.session import checkpointed
 
 MOST_SENT = 100_000
 
@@ -80,11 +81,11 @@ def mix_sources(
     drawn = docs.withColumn(
         at, F.struct(F.col(source_col).alias("source"), word_count(text).alias("size"), ((bits + 0.5) / float(1 << 53)).alias("u"))
     )
-    sized = drawn.select(f"{at}.*").checkpoint()
+    sized = drawn.select(f"{at}.*").transform(checkpointed)
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_copies)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plans = targets.withColumn("certain", F.floor(ratio)).withColumn("inclusion", ratio - F.col("certain"))
-    plans = plans.withColumn("need", F.col("inclusion") * F.col("source_size")).checkpoint()
+    plans = plans.withColumn("need", F.col("inclusion") * F.col("source_size")).transform(checkpointed)
 
     same_source = F.col("p.source").eqNullSafe(F.col("d.source"))
 
@@ -113,7 +114,7 @@ def mix_sources(
     ).select("source", "best.cut")
     plans = plans.alias("p").join(cuts.alias("d"), same_source, "left").select(
         "p.*", F.coalesce("cut", F.lit(-1.0)).alias("cut")
-    ).checkpoint()
+    ).transform(checkpointed)
 
     taken = drawn.alias("d").join(_to_all(plans).alias("p"), F.col("p.source").eqNullSafe(F.col(f"d.{at}.source")))
     extra = F.when(F.col("inclusion") > 0, (order(F.col(f"{at}.u")) <= F.col("cut")).cast("long")).otherwise(F.lit(0))
