@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from healthlens import schemas as S
 from healthlens.operators import analytics as N
+from healthlens.operators import blocking as B
 from healthlens.operators import extract as X
 from healthlens.operators import feeds as FD
+from healthlens.operators import incidents as I
 from healthlens.operators import summaries as A
 from healthlens.operators import timeseries as W
 from healthlens.plans import history as H
 from healthlens.plans import report as R
 from healthlens.plans import requests as Q
+from healthlens.plans import staging as ST
 from healthlens.session import checkpointed, scratch_path
 from healthlens.sources import events as EV
 from healthlens.sources import files as FL
@@ -42,8 +45,9 @@ def diag_history(spark: SparkSession, tables: str) -> DataFrame:
     return EV.read_table(spark, f"{tables}/diag_history.parquet", S.REPORT)
 
 
-def _samples(spark, tables):
-    return X.sample_rows(raw_events(spark, tables))
+def _samples(spark, tables, *components):
+    """Sample rows with these components, or with all four if none is named."""
+    return X.sample_rows(raw_events(spark, tables), components=components or S.COMPONENTS)
 
 
 # Sources and file selection
@@ -119,11 +123,9 @@ feed_availability_errors = _feed("availability_errors")
 
 def stage_events(spark, tables):
     """Writes the nine feeds as a partitioned table and reads it back."""
-    from healthlens.plans.staging import read_staged, write_staged
-
     target = scratch_path(spark, "staged-events")
-    write_staged(FD.all_feeds(raw_events(spark, tables)), target)
-    return read_staged(spark, target)
+    ST.write_staged(FD.all_feeds(raw_events(spark, tables)), target)
+    return ST.read_staged(spark, target)
 
 
 # Extraction
@@ -134,67 +136,67 @@ def parse_diagnostics(spark, tables):
 
 
 def query_processing_metrics(spark, tables):
-    return X.query_processing_metrics(_samples(spark, tables))
+    return X.query_processing_metrics(_samples(spark, tables, S.QUERY_PROCESSING))
 
 
 def system_metrics(spark, tables):
-    return X.system_metrics(_samples(spark, tables))
+    return X.system_metrics(_samples(spark, tables, S.SYSTEM))
 
 
 def resource_metrics(spark, tables):
-    return X.resource_metrics(_samples(spark, tables))
+    return X.resource_metrics(_samples(spark, tables, S.RESOURCE))
 
 
 def io_metrics(spark, tables):
-    return X.io_metrics(_samples(spark, tables))
+    return X.io_metrics(_samples(spark, tables, S.IO_SUBSYSTEM))
 
 
 def memory_process_counters(spark, tables):
-    return X.memory_process_counters(_samples(spark, tables))
+    return X.memory_process_counters(_samples(spark, tables, S.RESOURCE))
 
 
 def memory_manager_counters(spark, tables):
-    return X.memory_manager_counters(_samples(spark, tables))
+    return X.memory_manager_counters(_samples(spark, tables, S.RESOURCE))
 
 
 def memory_counters(spark, tables):
-    return X.memory_counters(checkpointed(_samples(spark, tables)))
+    return X.memory_counters(checkpointed(_samples(spark, tables, S.RESOURCE)))
 
 
 def pending_io_requests(spark, tables):
-    return X.pending_io_requests(_samples(spark, tables))
+    return X.pending_io_requests(_samples(spark, tables, S.IO_SUBSYSTEM))
 
 
 def wait_details(spark, tables):
-    return X.wait_details(_samples(spark, tables))
+    return X.wait_details(_samples(spark, tables, S.QUERY_PROCESSING))
 
 
 def cpu_requests(spark, tables):
-    return X.cpu_requests(_samples(spark, tables))
+    return X.cpu_requests(_samples(spark, tables, S.QUERY_PROCESSING))
 
 
 def pending_io_xml(spark, tables):
-    return X.fragment_table(_samples(spark, tables), "long_pending_requests")
+    return X.fragment_table(_samples(spark, tables, S.IO_SUBSYSTEM), "long_pending_requests")
 
 
 def top_waits_xml(spark, tables):
-    return X.fragment_table(_samples(spark, tables), "top_waits_list")
+    return X.fragment_table(_samples(spark, tables, S.QUERY_PROCESSING), "top_waits_list")
 
 
 def cpu_requests_xml(spark, tables):
-    return X.fragment_table(_samples(spark, tables), "cpu_intensive_requests_list")
+    return X.fragment_table(_samples(spark, tables, S.QUERY_PROCESSING), "cpu_intensive_requests_list")
 
 
 def pending_tasks_xml(spark, tables):
-    return X.fragment_table(_samples(spark, tables), "pending_tasks_list")
+    return X.fragment_table(_samples(spark, tables, S.QUERY_PROCESSING), "pending_tasks_list")
 
 
 def blocking_tasks_xml(spark, tables):
-    return X.fragment_table(_samples(spark, tables), "blocked_process_report")
+    return X.fragment_table(_samples(spark, tables, S.QUERY_PROCESSING), "blocked_process_report")
 
 
 def blocked_process_reports(spark, tables):
-    return X.blocked_process_reports(_samples(spark, tables))
+    return X.blocked_process_reports(_samples(spark, tables, S.QUERY_PROCESSING))
 
 
 def sample_collisions(spark, tables):
@@ -205,19 +207,19 @@ def sample_collisions(spark, tables):
 
 
 def sample_intervals(spark, tables):
-    return W.sample_intervals(_samples(spark, tables))
+    return W.sample_intervals(_samples(spark, tables, S.QUERY_PROCESSING))
 
 
 def sample_gaps(spark, tables):
-    return W.sample_gaps(W.sample_intervals(_samples(spark, tables)))
+    return W.sample_gaps(W.sample_intervals(_samples(spark, tables, S.QUERY_PROCESSING)))
 
 
 def wait_sequence(spark, tables):
-    return W.wait_sequence(X.wait_details(_samples(spark, tables)))
+    return W.wait_sequence(X.wait_details(_samples(spark, tables, S.QUERY_PROCESSING)))
 
 
 def wait_deltas(spark, tables):
-    return W.wait_deltas(X.wait_details(_samples(spark, tables)))
+    return W.wait_deltas(X.wait_details(_samples(spark, tables, S.QUERY_PROCESSING)))
 
 
 def scheduler_events(spark, tables):
@@ -226,7 +228,7 @@ def scheduler_events(spark, tables):
 
 def assign_scheduler_events(spark, tables):
     raw = raw_events(spark, tables)
-    return W.assign_scheduler_events(W.sample_intervals(X.sample_rows(raw)), W.scheduler_events(raw))
+    return W.assign_scheduler_events(W.sample_intervals(X.sample_rows(raw, components=[S.QUERY_PROCESSING])), W.scheduler_events(raw))
 
 
 def scheduler_events_xml(spark, tables):
@@ -234,7 +236,7 @@ def scheduler_events_xml(spark, tables):
 
 
 def blocking_summary(spark, tables):
-    return A.blocking_summary(_samples(spark, tables))
+    return A.blocking_summary(_samples(spark, tables, S.QUERY_PROCESSING))
 
 
 def wait_summary(spark, tables):
@@ -242,15 +244,15 @@ def wait_summary(spark, tables):
 
 
 def cpu_summary(spark, tables):
-    return A.cpu_summary(_samples(spark, tables))
+    return A.cpu_summary(_samples(spark, tables, S.QUERY_PROCESSING))
 
 
 def pending_io_summary(spark, tables):
-    return A.pending_io_summary(_samples(spark, tables))
+    return A.pending_io_summary(_samples(spark, tables, S.IO_SUBSYSTEM))
 
 
 def memory_pivot(spark, tables):
-    return A.memory_pivot(_samples(spark, tables))
+    return A.memory_pivot(_samples(spark, tables, S.RESOURCE))
 
 
 # Report
@@ -276,6 +278,16 @@ def report_ordered(spark, tables):
     return R.report_ordered(health_report(spark, tables))
 
 
+def current_report(spark, tables):
+    """Stages the events of every server's active files, sets malformed ones
+    aside, and reports from the staged table."""
+    events = FL.select_events(raw_events(spark, tables), log_files(spark, tables), "current")
+    staged = scratch_path(spark, "staged-current")
+    ST.write_staged(FD.all_feeds(events), staged)
+    EV.write_quarantine(events, scratch_path(spark, "quarantine"))
+    return R.health_report(ST.read_staged(spark, staged))
+
+
 def requested_reports(spark, tables):
     return Q.requested_reports(raw_events(spark, tables), log_files(spark, tables), report_requests(spark, tables))
 
@@ -302,6 +314,22 @@ def server_coverage(spark, tables):
     )
 
 
+def blocking_chains(spark, tables):
+    return B.blocking_chains(_samples(spark, tables, S.QUERY_PROCESSING))
+
+
+def incident_timeline(spark, tables):
+    return I.incident_timeline(raw_events(spark, tables), checkpointed(_samples(spark, tables)))
+
+
+def statement_waits(spark, tables):
+    return I.statement_waits(raw_events(spark, tables))
+
+
+def baseline_deviations(spark, tables):
+    return N.baseline_deviations(health_report_compact(spark, tables), diag_history(spark, tables))
+
+
 # History
 
 

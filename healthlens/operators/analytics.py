@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from healthlens.functions import expressions as E
+
 
 def hourly_cpu_profile(report: DataFrame) -> DataFrame:
     """CPU use per server and hour of day over all report samples."""
@@ -57,11 +59,55 @@ def sample_collisions(components: DataFrame) -> DataFrame:
     return (
         components.filter(F.col("component").isNotNull())
         .groupBy("sql_instance", "event_time", "component")
-        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("event_data").alias("payloads"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(F.sha2("event_data", 256)).alias("payloads"))
         .filter(F.col("rows") > 1)
     )
 
 
+#: Report columns compared with a server's history.
+BASELINE_METRICS = (
+    "sql_cpu_utilization", "pending_tasks", "available_physical_memory", "max_wait_time_delta", "blocking_tasks_list",
+)
+
+
+def _metric_values(report: DataFrame, stored: bool) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("bigint").alias("value")) for m in BASELINE_METRICS])
+    rows = report.select("sql_instance", "event_time", F.inline(pairs)).filter(F.col("value").isNotNull())
+    return rows.withColumn("stored", F.lit(stored))
+
+
+def baseline_deviations(report: DataFrame, history: DataFrame, fewest: int = 10, limit: float = 3.0) -> DataFrame:
+    """Report values more than ``limit`` standard deviations from the server's
+    earlier stored values of the same hour of day.
+
+    New and stored values share one window per server, metric and hour, in which
+    running figures replace a join of every sample with its whole history.
+    Fewer than ``fewest`` stored values are no baseline.  A value that differs from
+    equal stored ones has no score but is returned.
+    """
+    earlier = (
+        Window.partitionBy("sql_instance", "metric", E.hour_of(F.col("event_time")))
+        .orderBy(F.unix_micros("event_time"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    past = F.when(F.col("stored"), F.col("value"))
+    rows = _metric_values(report, False).unionByName(_metric_values(history, True)).select(
+        "*",
+        F.count(past).over(earlier).alias("n"),
+        F.avg(past).over(earlier).alias("baseline_mean"),
+        F.stddev_samp(past).over(earlier).alias("spread"),
+        F.min(past).over(earlier).alias("low"),
+        F.max(past).over(earlier).alias("high"),
+    )
+    equal = F.col("low") == F.col("high")
+    scored = rows.filter(~F.col("stored") & (F.col("n") >= fewest)).withColumn(
+        "baseline_stddev", F.when(equal, F.lit(0.0)).otherwise(F.col("spread"))
+    ).withColumn("score", F.when(~equal, (F.col("value") - F.col("baseline_mean")) / F.col("baseline_stddev")))
+    return scored.filter((F.abs("score") > limit) | (equal & (F.col("value") != F.col("low")))).select(
+        "sql_instance", "event_time", "metric", "value", "baseline_mean", "baseline_stddev", "score"
+    )
+
+
 def server_coverage(components: DataFrame, aligned: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per server: first and last sample minute, sampled minutes, complete and
     incomplete ones, and quarantined raw rows."""

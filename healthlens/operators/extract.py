@@ -63,25 +63,28 @@ def parse_diagnostics(raw: DataFrame, date_from=None, date_to=None) -> DataFrame
     return diagnostics_components(raw, date_from, date_to).drop("event_data")
 
 
-def sample_rows(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
+def sample_rows(raw: DataFrame, date_from=None, date_to=None, components=S.COMPONENTS) -> DataFrame:
     """One row per ``(sql_instance, event_time)`` that has any kept component.
 
     Columns ``query_processing``, ``system``, ``resource`` and
     ``io_subsystem`` are each NULL or ``struct(raw_time, event_data,
-    payload)`` of the kept event.  Invalid XML sorts after every valid event
+    payload)`` of the kept event.  A job that needs only some ``components``
+    names them: events of the others are then neither parsed nor shuffled, and
+    their columns are left out.  Invalid XML sorts after every valid event
     of its group, so a group whose best event is invalid has no valid one and
     is dropped after the grouping; the parse is therefore evaluated once.
     """
     timed = diagnostics_in_range(raw, date_from, date_to)
     comp = component_name(F.col("event_data"))
-    parsed = F.from_xml(F.col("event_data"), S.DIAGNOSTICS_EVENT, S.XML_OPTIONS)
+    parsed = F.from_xml(F.col("event_data"), S.diagnostics_event(components), S.XML_OPTIONS)
     rows = timed.select(
         "sql_instance", "event_time", "raw_time", "event_data", comp.alias("component"), parsed.alias("p")
-    ).filter(F.col("component").isNotNull())
+    ).filter(F.col("component").isin(*components))
     bad = ~xml_is_valid(F.col("p"), F.col("event_data"))
     data = F.try_element_at(F.filter(F.col("p.data"), lambda d: d["_name"] == F.lit("data")), F.lit(1))
     aggs = []
-    for name, column in COMPONENT_COLUMNS.items():
+    columns = {name: COMPONENT_COLUMNS[name] for name in components}
+    for name, column in columns.items():
         candidate = F.struct(
             bad.alias("bad"),
             F.col("raw_time").alias("raw_time"),
@@ -92,11 +95,11 @@ def sample_rows(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
     grouped = rows.groupBy(*KEY).agg(*aggs)
     kept = [
         F.when(~F.col(c)["bad"], F.struct(F.col(c)["raw_time"], F.col(c)["event_data"], F.col(c)["payload"])).alias(c)
-        for c in COMPONENT_COLUMNS.values()
+        for c in columns.values()
     ]
     out = grouped.select(*KEY, *kept)
     any_kept = None
-    for c in COMPONENT_COLUMNS.values():
+    for c in columns.values():
         any_kept = F.col(c).isNotNull() if any_kept is None else any_kept | F.col(c).isNotNull()
     return out.filter(any_kept)
 

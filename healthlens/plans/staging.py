@@ -8,6 +8,7 @@ of re-reading every exported file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 STAGED = T.StructType(
@@ -31,7 +32,8 @@ def staged_rows(feeds: DataFrame) -> DataFrame:
 
 
 def write_staged(feeds: DataFrame, target: str) -> None:
-    staged_rows(feeds).write.partitionBy(*PARTITIONS).parquet(target)
+    # Rows of a partition meet in few tasks, and a large partition is split.
+    staged_rows(feeds).hint("rebalance", *[F.col(c) for c in PARTITIONS]).write.partitionBy(*PARTITIONS).parquet(target)
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:

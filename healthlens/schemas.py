@@ -1,7 +1,7 @@
 """Declared schemas of the inputs, the diagnostics payload and the report.
 
 Every schema is declared here and nothing is inferred: raw event rows are
-read with ``RAW_EVENTS``, payload XML is parsed with ``DIAGNOSTICS_EVENT``
+read with ``RAW_EVENTS``, payload XML is parsed with ``diagnostics_event``
 and the report is always projected to ``REPORT_COLUMNS``.
 """
 
@@ -181,24 +181,27 @@ PAYLOADS = {
 
 CORRUPT_RECORD = "_corrupt_record"
 
-# Whole diagnostics event: the data children with their value payloads.
-DIAGNOSTICS_EVENT = T.StructType(
+
+def diagnostics_event(components=COMPONENTS) -> T.StructType:
+    """A diagnostics event: the data children with the payloads of these components."""
+    value = T.StructType([T.StructField(c, PAYLOADS[c]) for c in components])
+    data = T.StructType([_s("_name"), T.StructField("value", value)])
+    return T.StructType([T.StructField("data", T.ArrayType(data)), _s(CORRUPT_RECORD)])
+
+
+# Any other event: named fields with a value and often a readable text.
+_FIELD = T.StructType([_s("_name"), _s("text"), _s("value")])
+EVENT_FIELDS = T.StructType([T.StructField("data", T.ArrayType(_FIELD)), T.StructField("action", T.ArrayType(_FIELD))])
+
+
+def _process(*fields: T.StructField) -> T.StructType:
+    return T.StructType([T.StructField("process", T.StructType(list(fields)))])
+
+
+BLOCKED_PROCESS_REPORT = T.StructType(
     [
-        T.StructField(
-            "data",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        _s("_name"),
-                        T.StructField(
-                            "value",
-                            T.StructType([T.StructField(c, PAYLOADS[c]) for c in COMPONENTS]),
-                        ),
-                    ]
-                )
-            ),
-        ),
-        _s(CORRUPT_RECORD),
+        T.StructField("blocked-process", _process(*_attrs("spid", "waittime"))),
+        T.StructField("blocking-process", _process(*_attrs("spid"), _s("inputbuf"))),
     ]
 )
 

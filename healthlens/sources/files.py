@@ -51,6 +51,26 @@ def files_nth(log_files: DataFrame, n: int) -> DataFrame:
     return numbered_files(log_files).filter(F.col("n") == F.lit(n)).select("sql_instance", "session", "file_name")
 
 
+def select_events(raw: DataFrame, log_files: DataFrame, selector: str | int | list[str] = "current") -> DataFrame:
+    """The raw rows of the chosen files, as input of a report or a history load.
+
+    ``selector`` is ``"current"`` (each server's active file per session),
+    ``"all"`` (every listed event file), a number N (the Nth newest) or a list of
+    file names.  Files that a server's listing lacks are never read.
+    """
+    if selector == "current":
+        files = files_current(log_files)
+    elif selector == "all":
+        files = files_all(log_files)
+    elif isinstance(selector, int):
+        files = files_nth(log_files, selector)
+    elif isinstance(selector, (list, tuple)):
+        files = files_all(log_files).filter(F.col("file_name").isin(*selector))
+    else:
+        raise ValueError(f"selector must be 'current', 'all', a number or a list of names, not {selector!r}")
+    return raw.join(files, ["sql_instance", "session", "file_name"], "left_semi")
+
+
 def request_selectors(requests: DataFrame) -> DataFrame:
     """One row per request and session with its selector classified as
     ``current``, ``all``, ``nth`` (with ``n``) or ``named``."""
