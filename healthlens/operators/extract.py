@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from healthlens import schemas as S
 from healthlens.functions import expressions as E
@@ -42,6 +43,24 @@ def component_name(event_data: Column) -> Column:
     return F.when(name.isin(*S.COMPONENTS), name)
 
 
+def _names(field_type) -> set[str]:
+    """Element and attribute names of a declared payload."""
+    if isinstance(field_type, T.ArrayType):
+        return _names(field_type.elementType)
+    if not isinstance(field_type, T.StructType):
+        return set()
+    return {f.name.lstrip("_") for f in field_type}.union(*[_names(f.dataType) for f in field_type])
+
+
+def exact_names_only(event_data: Column, components=S.COMPONENTS) -> Column:
+    """The text to parse, with names that differ from a declared one in case alone
+    set apart: unless the session is case-sensitive, the parser takes them for it."""
+    names = "|".join(sorted(_names(S.diagnostics_event(components))))
+    other_case = rf"(?!(?:{names})[\s=/>])(?i:{names})"
+    pattern = rf"(?<=<|</){other_case}(?=[\s/>])|(?<=\s){other_case}(?=\s*=\s*[\"'])"
+    return F.regexp_replace(event_data, pattern, "other-$0")
+
+
 def diagnostics_in_range(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
     lo = E.to_utc(date_from, E.OPEN_FROM)
     hi = E.to_utc(date_to, E.OPEN_TO)
@@ -76,7 +95,7 @@ def sample_rows(raw: DataFrame, date_from=None, date_to=None, components=S.COMPO
     """
     timed = diagnostics_in_range(raw, date_from, date_to)
     comp = component_name(F.col("event_data"))
-    parsed = F.from_xml(F.col("event_data"), S.diagnostics_event(components), S.XML_OPTIONS)
+    parsed = F.from_xml(exact_names_only(F.col("event_data"), components), S.diagnostics_event(components), S.XML_OPTIONS)
     rows = timed.select(
         "sql_instance", "event_time", "raw_time", "event_data", comp.alias("component"), parsed.alias("p")
     ).filter(F.col("component").isin(*components))

@@ -26,7 +26,7 @@ from healthlens.functions import expressions as E
 from healthlens.operators import extract as X
 from healthlens.operators import timeseries as W
 from healthlens.plans.report import report_from_samples
-from healthlens.session import checkpointed
+from healthlens.session import checkpointed, scratch_path
 
 KEY = ["sql_instance", "event_time"]
 RESUME_DEFAULT = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
@@ -214,6 +214,24 @@ def _last_waits(waits: DataFrame, cutoffs: DataFrame) -> DataFrame:
     )
 
 
+def _not_yet_read(spark: SparkSession, raw: DataFrame, state: str) -> DataFrame:
+    """Raw rows from each server's latest stored wait on: what came before is in the
+    state already, so it need not be parsed again.
+
+    The servers' times are written first, so that Spark knows their size when it
+    decides whether to broadcast them.
+    """
+    target = scratch_path(spark, "resume")
+    latest = spark.table(state).groupBy("sql_instance").agg(F.max("event_time").alias("resume_at"))
+    latest.write.parquet(target)
+    minute = E.round_to_minute(E.event_timestamp(F.col("event_data")))
+    return (
+        raw.join(spark.read.schema(latest.schema).parquet(target), "sql_instance", "left")
+        .filter(F.col("resume_at").isNull() | (minute >= F.col("resume_at")))
+        .drop("resume_at")
+    )
+
+
 def history_load(
     spark: SparkSession,
     raw: DataFrame,
@@ -224,12 +242,15 @@ def history_load(
     date_to=None,
     include_xml: bool = True,
     ready_before: DataFrame | None = None,
+    in_order: bool = True,
 ) -> None:
     """Incremental load: create, resume per server, append new keys, expire.
 
-    Without ``date_from`` each server resumes after its latest stored minute;
-    the report is computed over the whole input, so wait increases and
-    intervals see all earlier samples.  ``ready_before`` (sql_instance,
+    Without ``date_from`` each server resumes after its latest stored minute.
+    Earlier events that a load has seen are skipped before they are parsed, as the
+    stored waits stand for them.  That needs each server's events to reach the
+    loads in the order of their times; where they may not, as when loads choose
+    different files, ``in_order=False`` reads the whole input.  ``ready_before`` (sql_instance,
     ready_before) optionally holds back samples at or after a per-server
     minute, for streaming loads whose later data may still arrive.
     """
@@ -237,6 +258,8 @@ def history_load(
     state = _ensure_wait_state(spark, table)
     history = spark.table(table)
     cutoffs = history.groupBy("sql_instance").agg(F.max("event_time").alias("cutoff"))
+    if date_from is None and in_order:
+        raw = _not_yet_read(spark, raw, state)
     samples = checkpointed(X.sample_rows(raw, date_from, date_to))
     waits = X.wait_details(samples)
     extra = _stored_waits(spark, state, waits)
@@ -258,7 +281,11 @@ def history_load(
     new = new.join(history.select(*KEY), KEY, "left_anti").transform(checkpointed)
     reached = cutoffs.unionByName(new.select("sql_instance", F.col("event_time").alias("cutoff")))
     reached = reached.groupBy("sql_instance").agg(F.max("cutoff").alias("cutoff"))
-    known = waits.select(*WAIT_STATE_COLUMNS).unionByName(spark.table(state).select(*WAIT_STATE_COLUMNS))
+    stored = spark.table(state).select(*WAIT_STATE_COLUMNS)
+    if date_from is not None:
+        # A load of a time range has not seen all earlier waits of a new server.
+        waits = waits.join(stored.select("sql_instance").distinct(), "sql_instance", "left_semi")
+    known = waits.select(*WAIT_STATE_COLUMNS).unionByName(stored)
     last = _last_waits(known, reached).select(*WAIT_STATE_COLUMNS).transform(checkpointed)
     last.write.insertInto(state, overwrite=True)
     history_append(spark, table, new)

@@ -101,4 +101,5 @@ def requested_history_loads(
             date_from=req["date_from"],
             date_to=req["date_to"],
             include_xml=req["include_xml"] is not False,
+            in_order=False,
         )

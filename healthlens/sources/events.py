@@ -23,6 +23,11 @@ _ROOT_IS_EVENT = rf"(?s)^\s*(?:<\?xml[^>]*\?>\s*)?{_ASIDE}(?:<event[^<>]*/>|<eve
 _TWO_ENDS = r"(?s)</event\s*>.*</event\s*>"
 
 
+# A tag with a name space prefix, and the parts of a document that hold no tags.
+_PREFIXED_TAG = r"<([\p{L}_][\w.-]*):"
+_NO_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+
+
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
     """Exported events from Parquet files, read with the declared schema."""
     return spark.read.schema(S.RAW_EVENTS).parquet(path)
@@ -44,10 +49,18 @@ def with_times(events: DataFrame) -> DataFrame:
     )
 
 
+def _prefixes_declared(event_data: Column) -> Column:
+    """True when every prefix of a tag is declared, which the parser does not check."""
+    tags = F.regexp_replace(event_data, _NO_TAGS, "")
+    prefixes = F.regexp_extract_all(tags, F.lit(_PREFIXED_TAG), F.lit(1))
+    declared = F.forall(prefixes, lambda p: F.contains(tags, F.concat(F.lit("xmlns:"), p, F.lit("="))))
+    return F.when(event_data.rlike(_PREFIXED_TAG), declared).otherwise(F.lit(True))
+
+
 def xml_is_valid(parsed: Column, event_data: Column) -> Column:
     """True when the parse found no corruption and the root element is event."""
     alone = event_data.rlike(_ROOT_IS_EVENT) & ~event_data.rlike(_TWO_ENDS)
-    return parsed.getField(S.CORRUPT_RECORD).isNull() & alone
+    return parsed.getField(S.CORRUPT_RECORD).isNull() & alone & _prefixes_declared(event_data)
 
 
 def well_formed(event_data: Column) -> Column:

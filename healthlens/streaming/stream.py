@@ -93,7 +93,7 @@ def history_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         H.overwrite_partition(spark, staging_table, batch, "batch_id", str(int(batch_id)))
         events = staged()
-        H.history_load(spark, events, table, retention_days, now, ready_before=_ready_before(events, lateness))
+        H.history_load(spark, events, table, retention_days, now, ready_before=_ready_before(events, lateness), in_order=False)
 
     query = (
         _source(spark, source_dir, max_files_per_trigger)
@@ -104,4 +104,4 @@ def history_stream(
     )
     query.awaitTermination()
     if source_complete:
-        H.history_load(spark, staged(), table, retention_days, now)
+        H.history_load(spark, staged(), table, retention_days, now, in_order=False)

@@ -48,6 +48,19 @@ def test_split_loads_equal_one_load(spark):
     assert state[0] == state[1] and len(state[0]) == 1
 
 
+def test_second_load_skips_what_the_first_has_read(spark):
+    first = sample("a", "2026-10-05T10:00:00.000Z", [("X", 10, 100)]) + sample("a", "2026-10-05T10:05:00.000Z", [("Y", 1, 1)])
+    later = sample("a", "2026-10-05T10:10:00.000Z", [("X", 30, 300)]) + [scheduler("a", "2026-10-05T10:06:00.000Z", 1)]
+    table = f"t_skip_{uuid.uuid4().hex[:8]}"
+    H.history_load(spark, frame(spark, first), table, 0)
+    unread = H._not_yet_read(spark, frame(spark, first + later), H.wait_state_table(table))
+    assert unread.count() == 4 + 5
+    H.history_load(spark, frame(spark, first + later), table, 0)
+    last = spark.table(table).orderBy(F.desc("event_time")).first()
+    assert (last.average_wait_time, last.average_wait_time_delta) == (10, 20)
+    assert last.scheduler_monitor_events.count("<marker") == 1
+
+
 def test_expired_rows_stay_away(spark):
     location = scratch_path(spark, "expiry")
     table = f"t_expiry_{uuid.uuid4().hex[:8]}"
@@ -63,6 +76,9 @@ def test_expired_rows_stay_away(spark):
 
 @pytest.mark.parametrize("body, valid", [
     ("{e}", True), ("{e}<!-- written last -->", True), ("{e}{e}", False), ("{e} trailing", False), ("{e}<x/>", False),
+    ('<event timestamp="2026-10-05T10:00:00.000Z"><x:a/></event>', False),
+    ('<event timestamp="2026-10-05T10:00:00.000Z" xmlns:x="u"><x:a/></event>', True),
+    ('<event timestamp="2026-10-05T10:00:00.000Z"><![CDATA[<x:a>]]></event>', True),
 ])
 def test_one_root_element(spark, body, valid):
     event = diag("2026-10-05T10:00:00.000Z", SYSTEM)

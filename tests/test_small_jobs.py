@@ -96,3 +96,10 @@ def test_only_needed_components_are_read(spark):
     assert samples.columns == ["sql_instance", "event_time", "system"]
     assert "topWaits" not in samples._jdf.queryExecution().optimizedPlan().toString()
     assert X.system_metrics(samples).first().sql_cpu_utilization == 40
+
+
+def test_names_are_case_sensitive(spark):
+    odd = '<system SQLCPUUTILIZATION="9" systemCpuUtilization="5" PageFaults = "3" badPagesDetected="1" BadPagesFixed="2"/>'
+    raw = frame(spark, [raw_row("a", diag(f"{DAY}10:00:00.000Z", odd))])
+    found = X.system_metrics(X.sample_rows(raw, components=[S.SYSTEM])).first()
+    assert tuple(found)[2:] == (None, None, None, None, 2)
