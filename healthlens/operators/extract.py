@@ -56,9 +56,9 @@ def exact_names_only(event_data: Column, components=S.COMPONENTS) -> Column:
     """The text to parse, with names that differ from a declared one in case alone
     set apart: unless the session is case-sensitive, the parser takes them for it."""
     names = "|".join(sorted(_names(S.diagnostics_event(components))))
-    other_case = rf"(?!(?:{names})[\s=/>])(?i:{names})"
-    pattern = rf"(?<=<|</){other_case}(?=[\s/>])|(?<=\s){other_case}(?=\s*=\s*[\"'])"
-    return F.regexp_replace(event_data, pattern, "other-$0")
+    other_case = rf"(?!(?:{names})[\s=/>])((?i:{names}))"
+    pattern = rf"(</?){other_case}(?=[\s/>])|(\s){other_case}(?=\s*=\s*[\"'])"
+    return F.regexp_replace(event_data, pattern, "$1$3other-$2$4")
 
 
 def diagnostics_in_range(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
@@ -95,7 +95,10 @@ def sample_rows(raw: DataFrame, date_from=None, date_to=None, components=S.COMPO
     """
     timed = diagnostics_in_range(raw, date_from, date_to)
     comp = component_name(F.col("event_data"))
-    parsed = F.from_xml(exact_names_only(F.col("event_data"), components), S.diagnostics_event(components), S.XML_OPTIONS)
+    text = F.col("event_data")
+    if raw.sparkSession.conf.get("spark.sql.caseSensitive") != "true":
+        text = exact_names_only(text, components)
+    parsed = F.from_xml(text, S.diagnostics_event(components), S.XML_OPTIONS)
     rows = timed.select(
         "sql_instance", "event_time", "raw_time", "event_data", comp.alias("component"), parsed.alias("p")
     ).filter(F.col("component").isin(*components))
