@@ -11,6 +11,8 @@ metric, detail and fragment tables below are projections of that row.
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,11 +54,17 @@ def _names(field_type) -> set[str]:
     return {f.name.lstrip("_") for f in field_type}.union(*[_names(f.dataType) for f in field_type])
 
 
+def _any_of(names) -> str:
+    """A pattern for the names, grouped by first letter so that most texts fail it at once."""
+    groups = groupby(sorted(names), key=lambda n: n[0])
+    return "|".join(f"{first}(?:{'|'.join(n[1:] for n in group)})" for first, group in groups)
+
+
 def exact_names_only(event_data: Column, components=S.COMPONENTS) -> Column:
     """The text to parse, with names that differ from a declared one in case alone
     set apart: unless the session is case-sensitive, the parser takes them for it."""
-    names = "|".join(sorted(_names(S.diagnostics_event(components))))
-    other_case = rf"(?!(?:{names})[\s=/>])((?i:{names}))"
+    names = _names(S.diagnostics_event(components))
+    other_case = rf"(?!(?:{_any_of(names)})[\s=/>])((?i:{_any_of({n.lower() for n in names})}))"
     pattern = rf"(</?){other_case}(?=[\s/>])|(\s){other_case}(?=\s*=\s*[\"'])"
     return F.regexp_replace(event_data, pattern, "$1$3other-$2$4")
 
@@ -82,6 +90,26 @@ def parse_diagnostics(raw: DataFrame, date_from=None, date_to=None) -> DataFrame
     return diagnostics_components(raw, date_from, date_to).drop("event_data")
 
 
+def parsed_events(raw: DataFrame, date_from=None, date_to=None, components=S.COMPONENTS) -> DataFrame:
+    """Diagnostics events of the components with their parsed document ``p``.
+
+    Events are dealt out by sample before they are parsed.  So their texts are
+    shuffled once and parsed documents never, and the parse, which takes most of
+    the time, is spread evenly however few files the events come from.
+    """
+    name = F.regexp_extract(F.col("event_data"), _COMPONENT_NAME, 1)
+    dealt = (
+        diagnostics_in_range(raw, date_from, date_to)
+        .select(*KEY, "file_name", "raw_time", "event_data", name.alias("component"))
+        .filter(F.col("component").isin(*components))
+        .repartition(*KEY)
+    )
+    text = F.col("event_data")
+    if raw.sparkSession.conf.get("spark.sql.caseSensitive") != "true":
+        text = exact_names_only(text, components)
+    return dealt.withColumn("p", F.from_xml(text, S.diagnostics_event(components), S.XML_OPTIONS))
+
+
 def sample_rows(raw: DataFrame, date_from=None, date_to=None, components=S.COMPONENTS) -> DataFrame:
     """One row per ``(sql_instance, event_time)`` that has any kept component.
 
@@ -89,19 +117,18 @@ def sample_rows(raw: DataFrame, date_from=None, date_to=None, components=S.COMPO
     ``io_subsystem`` are each NULL or ``struct(raw_time, event_data,
     payload)`` of the kept event.  A job that needs only some ``components``
     names them: events of the others are then neither parsed nor shuffled, and
-    their columns are left out.  Invalid XML sorts after every valid event
-    of its group, so a group whose best event is invalid has no valid one and
-    is dropped after the grouping; the parse is therefore evaluated once.
+    their columns are left out.
+    """
+    return kept_components(parsed_events(raw, date_from, date_to, components), components)
+
+
+def kept_components(parsed: DataFrame, components=S.COMPONENTS, keys=KEY) -> DataFrame:
+    """The kept event of each component side by side, one row per ``keys``.
+
+    Invalid XML sorts after every valid event of its group, so a group whose
+    best event is invalid has no valid one and is dropped after the grouping;
+    the check is therefore evaluated once.
     """
-    timed = diagnostics_in_range(raw, date_from, date_to)
-    comp = component_name(F.col("event_data"))
-    text = F.col("event_data")
-    if raw.sparkSession.conf.get("spark.sql.caseSensitive") != "true":
-        text = exact_names_only(text, components)
-    parsed = F.from_xml(text, S.diagnostics_event(components), S.XML_OPTIONS)
-    rows = timed.select(
-        "sql_instance", "event_time", "raw_time", "event_data", comp.alias("component"), parsed.alias("p")
-    ).filter(F.col("component").isin(*components))
     bad = ~xml_is_valid(F.col("p"), F.col("event_data"))
     data = F.try_element_at(F.filter(F.col("p.data"), lambda d: d["_name"] == F.lit("data")), F.lit(1))
     aggs = []
@@ -114,12 +141,12 @@ def sample_rows(raw: DataFrame, date_from=None, date_to=None, components=S.COMPO
             data["value"][name].alias("payload"),
         )
         aggs.append(F.min(F.when(F.col("component") == F.lit(name), candidate)).alias(column))
-    grouped = rows.groupBy(*KEY).agg(*aggs)
+    grouped = parsed.groupBy(*keys).agg(*aggs)
     kept = [
         F.when(~F.col(c)["bad"], F.struct(F.col(c)["raw_time"], F.col(c)["event_data"], F.col(c)["payload"])).alias(c)
         for c in columns.values()
     ]
-    out = grouped.select(*KEY, *kept)
+    out = grouped.select(*keys, *kept)
     any_kept = None
     for c in columns.values():
         any_kept = F.col(c).isNotNull() if any_kept is None else any_kept | F.col(c).isNotNull()

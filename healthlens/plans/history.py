@@ -9,8 +9,10 @@ append add nothing, and retention is idempotent.
 Wait increases need each wait type's previous appearance, which may lie in
 an event file that has since rolled out of the log.  Each load therefore
 also stores every wait type's last appearance in a companion table
-(``<table>_wait_state``), written before the report rows, and the next load
-uses a stored appearance whenever its input no longer holds an earlier one.
+(``<table>_wait_state``), and the next load uses a stored appearance whenever
+its input no longer holds an earlier one.  It is written after the report rows:
+should a load end between the two, the next one starts from the older state,
+reads the events since then again and finds the rows stored.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from healthlens.functions import expressions as E
 from healthlens.operators import extract as X
 from healthlens.operators import timeseries as W
 from healthlens.plans.report import report_from_samples
-from healthlens.session import checkpointed, scratch_path
+from healthlens.session import checkpointed, written
 
 KEY = ["sql_instance", "event_time"]
 RESUME_DEFAULT = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
@@ -74,7 +76,7 @@ def wait_state_table(table: str) -> str:
     return f"{table}_wait_state"
 
 
-def _ensure_wait_state(spark: SparkSession, table: str) -> str:
+def ensure_wait_state(spark: SparkSession, table: str) -> str:
     state = wait_state_table(table)
     if not spark.catalog.tableExists(state):
         loc = table_location(spark, table)
@@ -149,6 +151,20 @@ def overwrite_partition(spark: SparkSession, table: str, rows: DataFrame, column
         session.catalog.dropTempView(view)
 
 
+def drop_partitions(spark: SparkSession, table: str, column: str, values_sql: list[str]) -> None:
+    """Empties partitions, then drops them.
+
+    Dropping alone would leave the files of a table with its own location, and the
+    next table made there would list them again.
+    """
+    nothing = spark.createDataFrame([], spark.table(table).schema)
+    for value in values_sql:
+        overwrite_partition(spark, table, nothing, column, value)
+    if values_sql:
+        specs = ", ".join(f"PARTITION (`{column}` = {value})" for value in values_sql)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+
 def history_retention(spark: SparkSession, table: str, retention_days: int | None, now=None) -> None:
     """Removes rows older than ``now`` minus ``retention_days``, for every
     server; a row exactly at the bound stays.  NULL, 0 or less keeps all.
@@ -171,14 +187,7 @@ def history_retention(spark: SparkSession, table: str, retention_days: int | Non
             expired.append(bound_date)
         else:
             overwrite_partition(spark, table, survivors, "event_date", f"DATE'{bound_date.isoformat()}'")
-    nothing = spark.createDataFrame([], spark.table(table).schema)
-    for date in expired:
-        # Dropping alone would leave the files of a table with its own location,
-        # and the next table made there would list them again.
-        overwrite_partition(spark, table, nothing, "event_date", f"DATE'{date.isoformat()}'")
-    if expired:
-        specs = ", ".join(f"PARTITION (event_date = DATE'{d.isoformat()}')" for d in expired)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    drop_partitions(spark, table, "event_date", [f"DATE'{d.isoformat()}'" for d in expired])
 
 
 def _stored_waits(spark: SparkSession, state: str, waits: DataFrame) -> DataFrame:
@@ -214,19 +223,17 @@ def _last_waits(waits: DataFrame, cutoffs: DataFrame) -> DataFrame:
     )
 
 
-def _not_yet_read(spark: SparkSession, raw: DataFrame, state: str) -> DataFrame:
+def not_yet_read(spark: SparkSession, raw: DataFrame, state: str) -> DataFrame:
     """Raw rows from each server's latest stored wait on: what came before is in the
     state already, so it need not be parsed again.
 
     The servers' times are written first, so that Spark knows their size when it
     decides whether to broadcast them.
     """
-    target = scratch_path(spark, "resume")
     latest = spark.table(state).groupBy("sql_instance").agg(F.max("event_time").alias("resume_at"))
-    latest.write.parquet(target)
     minute = E.round_to_minute(E.event_timestamp(F.col("event_data")))
     return (
-        raw.join(spark.read.schema(latest.schema).parquet(target), "sql_instance", "left")
+        raw.join(written(latest, "resume"), "sql_instance", "left")
         .filter(F.col("resume_at").isNull() | (minute >= F.col("resume_at")))
         .drop("resume_at")
     )
@@ -255,20 +262,36 @@ def history_load(
     minute, for streaming loads whose later data may still arrive.
     """
     history_create(spark, table)
-    state = _ensure_wait_state(spark, table)
-    history = spark.table(table)
-    cutoffs = history.groupBy("sql_instance").agg(F.max("event_time").alias("cutoff"))
     if date_from is None and in_order:
-        raw = _not_yet_read(spark, raw, state)
+        raw = not_yet_read(spark, raw, ensure_wait_state(spark, table))
     samples = checkpointed(X.sample_rows(raw, date_from, date_to))
+    scheduler = W.scheduler_events(raw, date_from, date_to) if include_xml else None
+    load_samples(spark, samples, scheduler, table, retention_days, now, date_from, ready_before)
+
+
+def load_samples(
+    spark: SparkSession,
+    samples: DataFrame,
+    scheduler: DataFrame | None,
+    table: str,
+    retention_days: int | None = 30,
+    now=None,
+    date_from=None,
+    ready_before: DataFrame | None = None,
+) -> None:
+    """The load of `history_load` from sample rows and scheduler events on; without
+    the latter the rows are stored without XML."""
+    history_create(spark, table)
+    state = ensure_wait_state(spark, table)
+    history = spark.table(table)
+    cutoffs = history.groupBy("sql_instance").agg(F.max("event_time").alias("cutoff"))
     waits = X.wait_details(samples)
     extra = _stored_waits(spark, state, waits)
-    scheduler = W.scheduler_events(raw, date_from, date_to) if include_xml else None
     floors = None
     if date_from is None:
         floors = cutoffs
     report = report_from_samples(
-        samples, scheduler, date_from, include_xml=include_xml, floors=floors, extra_waits=extra
+        samples, scheduler, date_from, include_xml=scheduler is not None, floors=floors, extra_waits=extra
     )
     new = report.join(cutoffs, "sql_instance", "left")
     if date_from is None:
@@ -278,6 +301,8 @@ def history_load(
         new = new.join(ready_before, "sql_instance", "inner").filter(
             F.col("event_time") < F.col("ready_before")
         ).drop("ready_before")
+        # Earlier waits of the others may still arrive.
+        waits = waits.join(ready_before, "sql_instance").filter(F.col("event_time") < F.col("ready_before"))
     new = new.join(history.select(*KEY), KEY, "left_anti").transform(checkpointed)
     reached = cutoffs.unionByName(new.select("sql_instance", F.col("event_time").alias("cutoff")))
     reached = reached.groupBy("sql_instance").agg(F.max("cutoff").alias("cutoff"))
@@ -287,8 +312,8 @@ def history_load(
         waits = waits.join(stored.select("sql_instance").distinct(), "sql_instance", "left_semi")
     known = waits.select(*WAIT_STATE_COLUMNS).unionByName(stored)
     last = _last_waits(known, reached).select(*WAIT_STATE_COLUMNS).transform(checkpointed)
-    last.write.insertInto(state, overwrite=True)
     history_append(spark, table, new)
+    last.write.insertInto(state, overwrite=True)
     history_retention(spark, table, retention_days, now)
 
 

@@ -1,11 +1,12 @@
 """Running the health report for a table of requests.
 
 Each request names a server, two file selectors, a time range and the XML
-switch, as one call of the health check would.  All report requests run as
-one plan: raw rows are tagged with every request that selects their file,
-and the request id becomes part of the server key, so the windows, joins and
-groupings of the report keep requests apart while sharing one scan.
-History requests change a shared table and so run one after another.
+switch, as one call of the health check would.  Every event that any request
+selects is parsed once; its parsed form then joins the requests that read its
+file.  All report requests run as one plan, in which the request id becomes
+part of the server key, so the windows, joins and groupings of the report keep
+requests apart.  History requests change a shared table and so run one after
+another, over the same parsed events.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ from pyspark.sql import functions as F
 from healthlens import schemas as S
 from healthlens.functions import expressions as E
 from healthlens.operators import extract as X
-from healthlens.operators import timeseries as W
+from healthlens.operators.feeds import SCHEDULER_LOOKBACK, filter_event_name, keep_well_formed
 from healthlens.plans import history as H
 from healthlens.plans.report import report_from_samples
-from healthlens.session import checkpointed
+from healthlens.session import checkpointed, written
 from healthlens.sources.events import with_times
 from healthlens.sources.files import file_selection
 
 _SEP = "|"
+SCHEDULER_MINUTES = int(SCHEDULER_LOOKBACK.total_seconds() // 60)
 
 
 def _bounds(requests: DataFrame) -> DataFrame:
@@ -35,36 +37,50 @@ def _bounds(requests: DataFrame) -> DataFrame:
     )
 
 
-def selected_events(raw: DataFrame, log_files: DataFrame, requests: DataFrame) -> DataFrame:
-    """Raw rows of each request's server and selected files, inside its time
-    range (scheduler events from six minutes earlier), with ``request_id``."""
+def selected_files(log_files: DataFrame, requests: DataFrame) -> DataFrame:
+    """The event files of each request with its time range: a small table,
+    written first so that Spark can send it to the events."""
     picked = file_selection(log_files, requests).select("request_id", "sql_instance", "session", "file_name").distinct()
-    tagged = with_times(raw.join(picked, ["sql_instance", "session", "file_name"], "inner")).join(
-        _bounds(requests), "request_id"
+    return written(picked.join(_bounds(requests), "request_id"), "requests")
+
+
+def _parsed(raw: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(diagnostics events, scheduler events) of all selected health files, each
+    parsed once."""
+    files = runs.filter(F.col("session") == F.lit(S.HEALTH_SESSION)).select("sql_instance", "session", "file_name").distinct()
+    events = raw.join(files, ["sql_instance", "session", "file_name"], "left_semi")
+    scheduler = keep_well_formed(with_times(filter_event_name(events, S.HEALTH_SESSION, S.SCHEDULER_MONITOR_EVENT_NAME)))
+    return X.parsed_events(events), scheduler.select(
+        "sql_instance", "file_name", "raw_time", "event_time", F.col("event_data").alias("event_xml")
     )
-    start = F.when(
-        F.col("object_name") == F.lit(S.SCHEDULER_MONITOR_EVENT_NAME),
-        F.col("lo") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(6)),
-    ).otherwise(F.col("lo"))
+
+
+def _read_by(events: DataFrame, runs: DataFrame, earlier_minutes: int = 0) -> DataFrame:
+    """The events once for each request that reads their file and time."""
+    health = runs.filter(F.col("session") == F.lit(S.HEALTH_SESSION)).drop("session")
+    start = F.col("lo") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(60 * earlier_minutes))
+    tagged = events.join(health, ["sql_instance", "file_name"])
     return tagged.filter((F.col("raw_time") >= start) & (F.col("raw_time") <= F.col("hi")))
 
 
+def _by_request(rows: DataFrame) -> DataFrame:
+    key = F.concat(F.col("request_id").cast("string"), F.lit(_SEP), F.col("sql_instance"))
+    return rows.withColumn("sql_instance", key).drop("request_id")
+
+
 def requested_reports(raw: DataFrame, log_files: DataFrame, requests: DataFrame) -> DataFrame:
     """Report rows of every request that does not store into history."""
     reqs = requests.filter(~F.col("store_in_history"))
-    events = selected_events(raw, log_files, reqs)
-    keyed = events.withColumn(
-        "sql_instance", F.concat(F.col("request_id").cast("string"), F.lit(_SEP), F.col("sql_instance"))
-    ).select(*S.RAW_COLUMNS)
-    floors = _bounds(reqs).select(
-        F.concat(F.col("request_id").cast("string"), F.lit(_SEP)).alias("prefix"), "lo"
+    runs = selected_files(log_files, reqs)
+    diagnostics, scheduler = _parsed(raw, runs)
+    samples = X.kept_components(_read_by(diagnostics, runs), keys=[*X.KEY, "request_id"])
+    documents = _read_by(scheduler, runs.filter("include_xml"), SCHEDULER_MINUTES)
+    floors = _by_request(runs.select("request_id", "sql_instance", E.round_to_minute(F.col("lo")).alias("cutoff")).distinct())
+    report = report_from_samples(
+        checkpointed(_by_request(samples)),
+        _by_request(documents.select("request_id", "sql_instance", "raw_time", "event_time", "event_xml")),
+        floors=floors,
     )
-    keys = keyed.select("sql_instance").distinct()
-    floors = keys.join(
-        floors, F.substring_index(keys["sql_instance"], _SEP, 1) == F.substring_index(floors["prefix"], _SEP, 1)
-    ).select("sql_instance", E.round_to_minute(F.col("lo")).alias("cutoff"))
-    samples = checkpointed(X.sample_rows(keyed))
-    report = report_from_samples(samples, W.scheduler_events(keyed), None, floors=floors)
     split = report.withColumn("request_id", F.substring_index("sql_instance", _SEP, 1).cast("bigint")).withColumn(
         "sql_instance", F.expr(f"substr(sql_instance, instr(sql_instance, '{_SEP}') + 1)")
     )
@@ -85,21 +101,20 @@ def requested_history_loads(
     """Runs each history request as an incremental load, in request order.
 
     The requests themselves are a small table; each one becomes its own
-    distributed load over the files it selects.
+    distributed load of the events it selects, which are parsed and written once.
     """
-    reqs = requests.filter(F.col("store_in_history")).orderBy("requested_at", "request_id")
-    for req in reqs.select("request_id", "date_from", "date_to", "include_xml", "retention_days").collect():
-        one = requests.filter(F.col("request_id") == F.lit(req["request_id"]))
-        picked = file_selection(log_files, one).select("sql_instance", "session", "file_name").distinct()
-        events = raw.join(picked, ["sql_instance", "session", "file_name"], "left_semi")
-        H.history_load(
+    reqs = requests.filter(F.col("store_in_history"))
+    runs = selected_files(log_files, reqs)
+    diagnostics, scheduler = (written(events, "parsed") for events in _parsed(raw, runs))
+    for req in reqs.orderBy("requested_at", "request_id").collect():
+        run = runs.filter(F.col("request_id") == F.lit(req["request_id"]))
+        with_xml = req["include_xml"] is not False
+        H.load_samples(
             spark,
-            events,
+            checkpointed(X.kept_components(_read_by(diagnostics, run))),
+            _read_by(scheduler, run, SCHEDULER_MINUTES) if with_xml else None,
             table,
             retention_days=req["retention_days"],
             now=now,
             date_from=req["date_from"],
-            date_to=req["date_to"],
-            include_xml=req["include_xml"] is not False,
-            in_order=False,
         )

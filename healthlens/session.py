@@ -52,3 +52,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows written once as Parquet files in the shared scratch folder.
+
+    Unlike after a checkpoint, Spark knows their size when it decides whether to
+    broadcast them, and reads only the columns that are used.
+    """
+    target = scratch_path(df.sparkSession, name)
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)

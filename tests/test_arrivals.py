@@ -53,7 +53,7 @@ def test_second_load_skips_what_the_first_has_read(spark):
     later = sample("a", "2026-10-05T10:10:00.000Z", [("X", 30, 300)]) + [scheduler("a", "2026-10-05T10:06:00.000Z", 1)]
     table = f"t_skip_{uuid.uuid4().hex[:8]}"
     H.history_load(spark, frame(spark, first), table, 0)
-    unread = H._not_yet_read(spark, frame(spark, first + later), H.wait_state_table(table))
+    unread = H.not_yet_read(spark, frame(spark, first + later), H.wait_state_table(table))
     assert unread.count() == 4 + 5
     H.history_load(spark, frame(spark, first + later), table, 0)
     last = spark.table(table).orderBy(F.desc("event_time")).first()
@@ -88,3 +88,16 @@ def test_one_root_element(spark, body, valid):
     EV.write_quarantine(raw, target)
     if not valid:
         assert [r.reason for r in EV.read_quarantine(spark, target).collect()] == ["xml"]
+
+
+def test_a_load_that_ended_before_its_waits_were_stored_is_made_good(spark):
+    days = [sample("a", f"2026-10-05T10:{m:02}:00.000Z", [("X", 10 * m, 100 * m)]) for m in (0, 5, 10)]
+    table, once = (f"t_ended_{uuid.uuid4().hex[:8]}" for _ in range(2))
+    state = H.wait_state_table(table)
+    H.history_load(spark, frame(spark, days[0]), table, 0)
+    before = spark.createDataFrame(spark.table(state).collect(), spark.table(state).schema)
+    H.history_load(spark, frame(spark, days[0] + days[1]), table, 0)
+    before.write.insertInto(state, overwrite=True)
+    for target in (table, once):
+        H.history_load(spark, frame(spark, sum(days, [])), target, 0)
+    assert sorted(map(str, spark.table(table).collect())) == sorted(map(str, spark.table(once).collect()))

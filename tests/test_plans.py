@@ -21,6 +21,13 @@ def test_report_plan(spark, data_dir):
     assert "windowspecdefinition(sql_instance" in formatted
 
 
+def test_events_are_parsed_once_after_their_only_shuffle(spark, data_dir):
+    raw = EV.read_raw_events(spark, f"{data_dir}/sf0.001/raw_events.parquet")
+    plan = _plan(X.sample_rows(raw))  # printed from the last step to the first
+    assert plan.count("from_xml(") == plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("from_xml(") < plan.index("Exchange hashpartitioning")
+
+
 def test_top_requests_limits_before_shuffle(spark, data_dir):
     raw = EV.read_raw_events(spark, f"{data_dir}/sf0.001/raw_events.parquet")
     plan = _plan(N.top_cpu_requests(X.cpu_requests(X.sample_rows(raw))))
