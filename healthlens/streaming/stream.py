@@ -2,10 +2,12 @@
 
 Both jobs read exported event files as they arrive.  The staging job is a
 plain file-sink query, whose commit log makes every batch land exactly once.
-The history job stages each micro-batch under its batch id, so a replayed
-batch overwrites its own rows, and then runs the incremental history load
-over the staged events; samples whose later data may still be on its way are
-held back until the stream has moved past them.
+The history job stages each micro-batch, together with the earlier events that
+are still needed, under its batch id and runs the incremental history load over
+them.  A replayed batch overwrites its own rows, and what came before the last
+two batches is dropped, so the work of a batch does not grow with the stream's
+age.  Samples whose later data may still be on its way are held back until the
+stream has moved past them.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from healthlens import schemas as S
 from healthlens.operators.feeds import all_feeds
 from healthlens.plans import history as H
 from healthlens.plans.staging import PARTITIONS, staged_rows
+from healthlens.session import scratch_path
 from healthlens.sources.events import event_scan
 
 DEFAULT_LATENESS = dt.timedelta(hours=4)
@@ -65,6 +68,12 @@ def _ready_before(staged: DataFrame, lateness: dt.timedelta) -> DataFrame:
     )
 
 
+def _write(rows: DataFrame) -> str:
+    target = scratch_path(rows.sparkSession, "open-events")
+    rows.write.parquet(target)
+    return target
+
+
 def history_stream(
     spark: SparkSession,
     source_dir: str,
@@ -87,13 +96,22 @@ def history_stream(
     H.history_create(spark, table)
     _create_staging(spark, staging_table, staging_location)
 
-    def staged() -> DataFrame:
-        return spark.table(staging_table).drop("batch_id")
+    state = H.ensure_wait_state(spark, table)
+
+    def staged(batch_id: int) -> DataFrame:
+        return spark.table(staging_table).filter(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+
+    def batches() -> list[int]:
+        return sorted(int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {staging_table}").collect())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        H.overwrite_partition(spark, staging_table, batch, "batch_id", str(int(batch_id)))
-        events = staged()
-        H.history_load(spark, events, table, retention_days, now, ready_before=_ready_before(events, lateness), in_order=False)
+        needed = H.not_yet_read(spark, staged(batch_id - 1), state).select(*S.RAW_COLUMNS)
+        # The batch belongs to a session of its own, so what is added to it is read there.
+        earlier = batch.sparkSession.read.schema(S.RAW_EVENTS).parquet(_write(needed))
+        H.overwrite_partition(spark, staging_table, batch.select(*S.RAW_COLUMNS).unionByName(earlier), "batch_id", str(int(batch_id)))
+        H.drop_partitions(spark, staging_table, "batch_id", [str(b) for b in batches() if b < batch_id - 1])
+        events = staged(batch_id)
+        H.history_load(spark, events, table, retention_days, now, ready_before=_ready_before(events, lateness))
 
     query = (
         _source(spark, source_dir, max_files_per_trigger)
@@ -104,4 +122,5 @@ def history_stream(
     )
     query.awaitTermination()
     if source_complete:
-        H.history_load(spark, staged(), table, retention_days, now, in_order=False)
+        for latest in batches()[-1:]:
+            H.history_load(spark, staged(latest), table, retention_days, now)
