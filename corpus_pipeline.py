@@ -16,7 +16,8 @@ from healthlens.llm.quality import fit_quality, quality_score
 from healthlens.llm.queries import GOOD_QUALITY
 from healthlens.llm.simhash import near_duplicates
 from healthlens.llm.source_mix import mix_sources
-from healthlens.session import checkpointed, scratch_path
+from healthlens.llm.text import free_name
+from healthlens.session import scratch_path, written
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -26,18 +27,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group: the one whose id names
-    it, and one of its rows if the id repeats.  A group of null ids alone has no
-    name, and its documents stay."""
-    groups = near_duplicates(docs, shingle_words=3, max_bits=3)
-    dropped = groups.where("doc_id is null and component_id is not null or doc_id <> component_id")
-    names = dropped.select(F.col("doc_id").alias("dropped_id")).distinct().transform(checkpointed)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").transform(checkpointed)
-    rest = docs.join(names, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
-    if repeated.isEmpty():
-        return rest
-    again = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rest.join(repeated, "doc_id", "left_anti").unionByName(again)
+    """Keeps one row of each near-duplicate group: the one with the smallest id,
+    and one of these if the id repeats.  Rows without an id come last.
+
+    Ids may be null or name unlike texts, so rows are told apart by numbers of
+    their own, which are stored because a later reading could number them anew.
+    """
+    row = free_name(docs, "row")
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    groups = near_duplicates(numbered.select(place.alias("place"), "text"), id_col="place", shingle_words=3, max_bits=3)
+    dropped = groups.where("place.row <> component_id.row").select(F.col("place.row").alias(row))
+    return numbered.join(written(dropped, "dropped"), row, "left_anti").drop(row)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from healthlens.llm import language_model
 from healthlens.llm.decontaminate import find_test_passages
 from healthlens.llm.quality import fit_quality, quality_score
@@ -64,6 +65,13 @@ def test_near_duplicates_against_all_pairs(docs, rows):
     assert got == want
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d, e = [t for t in _texts()[7:] if len(t.split()) > 20][:5]
+    rows = [(1, a), (None, a), (None, b), (2, c), (2, d), (2, a), (None, e), (None, e), (3, c), (3, c)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (2, c), (2, d), (None, e)])
+
+
 @pytest.mark.parametrize("pass_bytes", [1 << 20, 150])
 def test_passages_against_every_window(spark, docs, rows, pass_bytes):
     texts = _texts()
