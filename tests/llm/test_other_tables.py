@@ -64,6 +64,12 @@ def test_trees_add_secrets(spark, personal):
     assert fit_spans(personal.limit(0)).trees == []
 
 
+def test_long_secrets_go_to_their_end(spark):
+    every = SpanModel([(1.0, (1.0,))], threshold=0.0)  # takes all candidates
+    made = spark.createDataFrame([(1, "token = " + "0123456789abcdef" * 25 + " end")], "doc_id long, text string")
+    assert redact(made, every).first().text == "[secret] end"
+
+
 def test_license_families(spark):
     texts = ["Some prose.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "We released it to the public.", None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
