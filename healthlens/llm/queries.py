@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from healthlens.llm.chat_format import conversation_digests, format_conversations
+from healthlens.llm.chat_repair import repair_digests
 from healthlens.llm.decontaminate import find_test_passages
 from healthlens.llm.embedding_dedup import near_vectors
 from healthlens.llm import language_model
@@ -89,6 +90,11 @@ def formatted_conversations(turns):
     return conversation_digests(format_conversations(turns))
 
 
+def repaired_conversations(turns):
+    """What is wrong with each conversation, its cheapest repair, and a digest of the result."""
+    return repair_digests(turns).withColumnRenamed("edits", "audit")
+
+
 def license_notices(spark, tables):
     """Every paragraph of a document that reads like a licence notice, with its family."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
