@@ -18,6 +18,7 @@ from healthlens.llm.quality import fit_quality, quality_score
 from healthlens.llm.simhash import near_duplicates
 from healthlens.llm.source_mix import mix_sources
 from healthlens.llm.token_counts import token_count
+from healthlens.llm.word_runs import word_runs
 
 GOOD_QUALITY = 0.7
 
@@ -95,6 +96,24 @@ def repaired_conversations(turns):
     return repair_digests(turns).withColumnRenamed("edits", "audit")
 
 
+def periodic_runs(docs):
+    """Every document's periodic runs: their number, the one that repeats most often,
+    and digests of all runs and of the text without repetitions."""
+    runs = F.col("found.runs")
+
+    def better(best, run):
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    best = F.when(F.size(runs) > 0, F.aggregate(runs, F.get(runs, F.lit(0)), better))
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = docs.select("doc_id", word_runs(F.col("text"), shortest=24, repeats=3).alias("found"))
+    return found.select("*", best.alias("best")).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), "best.*",
+        F.floor(F.lit(1000) * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def license_notices(spark, tables):
     """Every paragraph of a document that reads like a licence notice, with its family."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
