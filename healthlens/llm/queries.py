@@ -15,6 +15,7 @@ from healthlens.llm import language_model
 from healthlens.llm.licenses import fit_licenses, license_scan
 from healthlens.llm.personal_data import RULES, find_personal_data, fit_spans, listed
 from healthlens.llm.quality import fit_quality, quality_score
+from healthlens.llm import secrets
 from healthlens.llm.simhash import near_duplicates
 from healthlens.llm.source_mix import mix_sources
 from healthlens.llm.token_counts import token_count
@@ -114,6 +115,26 @@ def periodic_runs(docs):
     )
 
 
+def secret_spans(spark, tables):
+    """Every document's secrets: counts and digest of the proved ones, all spans, and
+    how many are no copied examples.  A source owns its documents."""
+    found = secrets.find_secrets(_table(spark, tables, "documents"), "doc_id", F.col("doc_id"), F.col("source"))
+
+    def number(test):
+        return F.size(F.filter("secrets", test)).cast("long")
+
+    def listed(spans):
+        kinds = F.array(*map(F.lit, secrets.KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = [number(lambda s: s["kind"] == i).alias(f"n_{kind}") for i, kind in enumerate(secrets.RULES)]
+    proved = F.filter("secrets", lambda s: s["proved"])
+    return found.select(
+        "doc_id", *counts, F.sha2(listed(proved), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"),
+        number(lambda s: ~s["copied"]).alias("n_live"),
+    )
+
+
 def license_notices(spark, tables):
     """Every paragraph of a document that reads like a licence notice, with its family."""
     docs = _table(spark, tables, "documents").select("doc_id", "text")
