@@ -20,14 +20,15 @@ from pyspark.sql import types as T
 from healthlens import schemas as S
 from healthlens.functions import expressions as E
 from healthlens.operators.feeds import keep_well_formed, filter_event_name, time_filter_before_parse
-from healthlens.sources.events import xml_is_valid
+from healthlens.sources.events import well_formed, xml_is_valid
 
 KEY = ["sql_instance", "event_time"]
 
 # The payload element: first element inside <value> of the first
-# <data name="data"> child.
+# <data name="data"> child.  The pattern finds it in events of the usual form.
+_COMPONENT_PATH = "name(/event/data[@name='data'][1]/value/*[1])"
 _COMPONENT_NAME = (
-    r'(?s)<data\s(?:[^>]*\s)?name\s*=\s*"data"[^>]*>(?:(?!</data>).)*?<value(?:\s[^>]*)?>\s*<([A-Za-z_][\w.:-]*)'
+    r'(?s)<data\s(?:[^>]*\s)?name\s*=\s*"data"[^>]*(?<!/)>(?:(?!</data>).)*?<value(?:\s[^>]*)?(?<!/)>\s*<([A-Za-z_][\w.:-]*)'
 )
 
 COMPONENT_COLUMNS = {
@@ -38,10 +39,22 @@ COMPONENT_COLUMNS = {
 }
 
 
+def payload_name(event_data: Column) -> Column:
+    """Name of the payload element, or an empty text.
+
+    Events with comments, other quotes or more than one payload are looked up by
+    path, once they are known to be valid.
+    """
+    once = F.substring_index(event_data, '"data"', 2) == event_data
+    unusual = event_data.contains("<!") | event_data.contains("'data'") | ~once
+    by_path = F.when(well_formed(event_data), F.xpath_string(event_data, F.lit(_COMPONENT_PATH)))
+    return F.when(unusual, by_path).otherwise(F.regexp_extract(event_data, _COMPONENT_NAME, 1))
+
+
 def component_name(event_data: Column) -> Column:
     """Name of the payload element when it is one of the four components
     (case-sensitive), else NULL."""
-    name = F.regexp_extract(event_data, _COMPONENT_NAME, 1)
+    name = payload_name(event_data)
     return F.when(name.isin(*S.COMPONENTS), name)
 
 
@@ -62,11 +75,20 @@ def _any_of(names) -> str:
 
 def exact_names_only(event_data: Column, components=S.COMPONENTS) -> Column:
     """The text to parse, with names that differ from a declared one in case alone
-    set apart: unless the session is case-sensitive, the parser takes them for it."""
+    set apart: unless the session is case-sensitive, the parser takes them for it.
+
+    Attribute names are looked for from tag to tag and over whole quoted values, so
+    that a value that reads like an attribute stays as it is.
+    """
     names = _names(S.diagnostics_event(components))
-    other_case = rf"(?!(?:{_any_of(names)})[\s=/>])((?i:{_any_of({n.lower() for n in names})}))"
-    pattern = rf"(</?){other_case}(?=[\s/>])|(\s){other_case}(?=\s*=\s*[\"'])"
-    return F.regexp_replace(event_data, pattern, "$1$3other-$2$4")
+    other_case = rf"(?!(?:{_any_of(names)})[\s=/>])(?i:{_any_of({n.lower() for n in names})})"
+    element = rf"(?<=<|</)(?={other_case}[\s/>])"
+    quoted = r"""\s*=\s*(?:"[^"]*"|'[^']*')"""
+    name = r"""[^\s=<>"'/]+"""
+    attribute = rf"(?:<{name}|\G(?!\A){name}{quoted})(?:\s+(?!{other_case}\s*=){name}{quoted})*+\s+(?={other_case}\s*=)"
+    may_differ = rf"</?{other_case}[\s/>]|\s{other_case}\s*=\s*[\"']"
+    renamed = F.regexp_replace(F.regexp_replace(event_data, attribute, "$0other-"), element, "other-")
+    return F.when(event_data.rlike(may_differ), renamed).otherwise(event_data)
 
 
 def diagnostics_in_range(raw: DataFrame, date_from=None, date_to=None) -> DataFrame:
@@ -97,10 +119,9 @@ def parsed_events(raw: DataFrame, date_from=None, date_to=None, components=S.COM
     shuffled once and parsed documents never, and the parse, which takes most of
     the time, is spread evenly however few files the events come from.
     """
-    name = F.regexp_extract(F.col("event_data"), _COMPONENT_NAME, 1)
     dealt = (
         diagnostics_in_range(raw, date_from, date_to)
-        .select(*KEY, "file_name", "raw_time", "event_data", name.alias("component"))
+        .select(*KEY, "file_name", "raw_time", "event_data", payload_name(F.col("event_data")).alias("component"))
         .filter(F.col("component").isin(*components))
         .repartition(*KEY)
     )

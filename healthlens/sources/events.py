@@ -16,16 +16,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from healthlens import schemas as S
 from healthlens.functions import expressions as E
 
-# One event element, with nothing but a declaration, comments and white space
-# around it.  Its end tag comes once; see xml_is_valid.
-_ASIDE = r"(?:<!--.*?-->\s*)*"
-_ROOT_IS_EVENT = rf"(?s)^\s*(?:<\?xml[^>]*\?>\s*)?{_ASIDE}(?:<event[^<>]*/>|<event[\s>].*</event\s*>)\s*{_ASIDE}$"
-_TWO_ENDS = r"(?s)</event\s*>.*</event\s*>"
+_END_TAG = "</event>"
 
+# What may hold tags that are none, and the start and end tags of event elements.
+_NO_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+_ROOT_IS_EVENT = r"(?s)^\s*(?:<\?xml[^>]*\?>\s*)?(?:<event[^<]*/>|<event[\s>].*</event\s*>)\s*$"
+_EVENT_TAGS = r"""<event(?:[\s/](?:[^<>"']|"[^"]*"|'[^']*')*)?>|</event\s*>"""
 
-# A tag with a name space prefix, and the parts of a document that hold no tags.
+# A tag with a name space prefix.
 _PREFIXED_TAG = r"<([\p{L}_][\w.-]*):"
-_NO_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 
 
 def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
@@ -57,10 +56,33 @@ def _prefixes_declared(event_data: Column) -> Column:
     return F.when(event_data.rlike(_PREFIXED_TAG), declared).otherwise(F.lit(True))
 
 
+def _one_event(event_data: Column) -> Column:
+    """True when the text is one event element, with nothing but a declaration,
+    comments and white space around it.  Events may be nested in its payload."""
+    bare = F.regexp_replace(event_data, _NO_TAGS, "")
+
+    def follow(seen: Column, tag: Column) -> Column:
+        step = F.when(tag.endswith("/>"), 0).when(tag.startswith("</"), -1).otherwise(1)
+        depth = seen["depth"] + step
+        return F.struct(depth.alias("depth"), (seen["roots"] + (depth == 0).cast("int")).alias("roots"))
+
+    nothing = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("roots"))
+    seen = F.aggregate(F.regexp_extract_all(bare, F.lit(_EVENT_TAGS), F.lit(0)), nothing, follow)
+    # The usual form needs no pattern: one start tag that ends with a quoted value
+    # begins the text, and the only end tag ends it.
+    start = F.substring_index(event_data, ">", 1)
+    plain = (
+        start.startswith("<event ") & start.endswith('"') & ~start.endswith('="')
+        & (F.instr(event_data, _END_TAG) == F.length(event_data) - len(_END_TAG) + 1)
+    )
+    return F.when(plain, F.lit(True)).otherwise(
+        bare.rlike(_ROOT_IS_EVENT) & (seen == F.struct(F.lit(0).alias("depth"), F.lit(1).alias("roots")))
+    )
+
+
 def xml_is_valid(parsed: Column, event_data: Column) -> Column:
     """True when the parse found no corruption and the root element is event."""
-    alone = event_data.rlike(_ROOT_IS_EVENT) & ~event_data.rlike(_TWO_ENDS)
-    return parsed.getField(S.CORRUPT_RECORD).isNull() & alone & _prefixes_declared(event_data)
+    return parsed.getField(S.CORRUPT_RECORD).isNull() & _one_event(event_data) & _prefixes_declared(event_data)
 
 
 def well_formed(event_data: Column) -> Column:

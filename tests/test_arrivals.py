@@ -19,6 +19,7 @@ def _write(spark, path, rows):
 
 
 def test_report_and_load_see_new_files(spark):
+    persisted = spark.sparkContext._jsc.getPersistentRDDs().size()
     path = scratch_path(spark, "arrivals")
     _write(spark, path, sample("a", "2026-10-05T10:00:00.000Z", [("X", 5, 50)]))
     assert R.health_report(EV.read_raw_events(spark, path)).count() == 1
@@ -27,7 +28,7 @@ def test_report_and_load_see_new_files(spark):
     table = f"t_arrivals_{uuid.uuid4().hex[:8]}"
     H.history_load(spark, EV.read_raw_events(spark, path), table, 0)
     assert spark.table(table).count() == 3
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == persisted
 
 
 def test_split_loads_equal_one_load(spark):
@@ -79,6 +80,11 @@ def test_expired_rows_stay_away(spark):
     ('<event timestamp="2026-10-05T10:00:00.000Z"><x:a/></event>', False),
     ('<event timestamp="2026-10-05T10:00:00.000Z" xmlns:x="u"><x:a/></event>', True),
     ('<event timestamp="2026-10-05T10:00:00.000Z"><![CDATA[<x:a>]]></event>', True),
+    ('<event timestamp="2026-10-05T10:00:00.000Z"><![CDATA[</event>]]></event>', True),
+    ('<event timestamp="2026-10-05T10:00:00.000Z"><events><event a=">"/><event>x</event></events></event>', True),
+    ('<event timestamp="2026-10-05T10:00:00.000Z"/>', True),
+    ('<event timestamp="2026-10-05T10:00:00.000Z"/><event/>', False),
+    ('<event timestamp="2026-10-05T10:00:00.000Z"><event></event></event><event></event>', False),
 ])
 def test_one_root_element(spark, body, valid):
     event = diag("2026-10-05T10:00:00.000Z", SYSTEM)
