@@ -12,7 +12,9 @@ also stores every wait type's last appearance in a companion table
 (``<table>_wait_state``), and the next load uses a stored appearance whenever
 its input no longer holds an earlier one.  It is written after the report rows:
 should a load end between the two, the next one starts from the older state,
-reads the events since then again and finds the rows stored.
+reads the events since then again and finds the rows stored.  A row without a wait
+type marks the minute up to which a server's events have been read, so that
+servers without waits resume there too.
 """
 
 from __future__ import annotations
@@ -165,6 +167,13 @@ def drop_partitions(spark: SparkSession, table: str, column: str, values_sql: li
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
 
 
+def oldest_kept(retention_days: int | None, now=None) -> dt.datetime | None:
+    """`now` minus `retention_days`; None for NULL, 0 or less, which keep all."""
+    if retention_days is None or retention_days <= 0:
+        return None
+    return E.to_utc(now, dt.datetime.now(dt.timezone.utc)) - dt.timedelta(days=retention_days)
+
+
 def history_retention(spark: SparkSession, table: str, retention_days: int | None, now=None) -> None:
     """Removes rows older than ``now`` minus ``retention_days``, for every
     server; a row exactly at the bound stays.  NULL, 0 or less keeps all.
@@ -172,10 +181,9 @@ def history_retention(spark: SparkSession, table: str, retention_days: int | Non
     Whole expired date partitions are dropped through the catalog; the one
     partition the bound falls inside is rewritten with its surviving rows.
     """
-    if retention_days is None or retention_days <= 0:
+    bound = oldest_kept(retention_days, now)
+    if bound is None:
         return
-    now_utc = E.to_utc(now, dt.datetime.now(dt.timezone.utc))
-    bound = now_utc - dt.timedelta(days=retention_days)
     bound_date = bound.date()
     partitions = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     dates = sorted(dt.date.fromisoformat(p) for p in partitions if p != "__HIVE_DEFAULT_PARTITION__")
@@ -190,12 +198,12 @@ def history_retention(spark: SparkSession, table: str, retention_days: int | Non
     drop_partitions(spark, table, "event_date", [f"DATE'{d.isoformat()}'" for d in expired])
 
 
-def _stored_waits(spark: SparkSession, state: str, waits: DataFrame) -> DataFrame:
+def _stored_waits(stored: DataFrame, waits: DataFrame) -> DataFrame:
     """Stored last appearances for wait types whose input holds no
     appearance at or before them."""
-    stored = spark.table(state)
     w = Window.partitionBy("sql_instance", "wait_type").orderBy(F.col("event_time").desc())
-    latest = stored.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") == 1).drop("rn")
+    known = stored.filter(F.col("wait_type").isNotNull())
+    latest = known.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") == 1).drop("rn")
     earliest = waits.filter(F.col("wait_type").isNotNull()).groupBy("sql_instance", "wait_type").agg(
         F.min("event_time").alias("first_seen")
     )
@@ -214,8 +222,7 @@ def _last_waits(waits: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """
     order = F.struct("event_time", "waits", "average_wait_time", "max_wait_time")
     return (
-        waits.filter(F.col("wait_type").isNotNull())
-        .join(cutoffs, "sql_instance")
+        waits.join(cutoffs, "sql_instance")
         .filter(F.col("event_time") <= F.col("cutoff"))
         .groupBy("sql_instance", "wait_type")
         .agg(F.max_by(F.struct(*WAIT_STATE_COLUMNS), order).alias("s"))
@@ -223,14 +230,26 @@ def _last_waits(waits: DataFrame, cutoffs: DataFrame) -> DataFrame:
     )
 
 
-def not_yet_read(spark: SparkSession, raw: DataFrame, state: str) -> DataFrame:
-    """Raw rows from each server's latest stored wait on: what came before is in the
-    state already, so it need not be parsed again.
+def _marks(servers: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """The rows that mark how far the events of these servers have been read."""
+    marked = servers.distinct().join(cutoffs, "sql_instance")
+    values = {"event_time": F.col("cutoff")}
+    return marked.select(*[values.get(f.name, F.lit(None) if f.name != "sql_instance" else F.col(f.name)).cast(f.dataType).alias(f.name) for f in _wait_fields()])
+
+
+def wait_state(spark: SparkSession, table: str) -> DataFrame:
+    """Each wait type's last appearance, as the next load pairs with it."""
+    return spark.table(wait_state_table(table)).filter(F.col("wait_type").isNotNull())
+
+
+def not_yet_read(raw: DataFrame, state: DataFrame) -> DataFrame:
+    """Raw rows from the minute on up to which each server's events have been read:
+    what came before is in the state already, so it need not be parsed again.
 
     The servers' times are written first, so that Spark knows their size when it
     decides whether to broadcast them.
     """
-    latest = spark.table(state).groupBy("sql_instance").agg(F.max("event_time").alias("resume_at"))
+    latest = state.groupBy("sql_instance").agg(F.max("event_time").alias("resume_at"))
     minute = E.round_to_minute(E.event_timestamp(F.col("event_data")))
     return (
         raw.join(written(latest, "resume"), "sql_instance", "left")
@@ -263,7 +282,7 @@ def history_load(
     """
     history_create(spark, table)
     if date_from is None and in_order:
-        raw = not_yet_read(spark, raw, ensure_wait_state(spark, table))
+        raw = not_yet_read(raw, spark.table(ensure_wait_state(spark, table)))
     samples = checkpointed(X.sample_rows(raw, date_from, date_to))
     scheduler = W.scheduler_events(raw, date_from, date_to) if include_xml else None
     load_samples(spark, samples, scheduler, table, retention_days, now, date_from, ready_before)
@@ -283,18 +302,34 @@ def load_samples(
     the latter the rows are stored without XML."""
     history_create(spark, table)
     state = ensure_wait_state(spark, table)
-    history = spark.table(table)
+    bound = oldest_kept(retention_days, now)
+    new, last = load_outcome(samples, scheduler, spark.table(table), spark.table(state), bound, date_from, ready_before)
+    history_append(spark, table, new)
+    last.write.insertInto(state, overwrite=True)
+    history_retention(spark, table, retention_days, now)
+
+
+def load_outcome(
+    samples: DataFrame,
+    scheduler: DataFrame | None,
+    history: DataFrame,
+    stored: DataFrame,
+    bound: dt.datetime | None = None,
+    date_from=None,
+    ready_before: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The report rows that a load adds to `history`, and the wait state it leaves,
+    given the state `stored` before and the oldest time `bound` that is kept."""
     cutoffs = history.groupBy("sql_instance").agg(F.max("event_time").alias("cutoff"))
     waits = X.wait_details(samples)
-    extra = _stored_waits(spark, state, waits)
-    floors = None
-    if date_from is None:
-        floors = cutoffs
+    resumes = date_from is None
     report = report_from_samples(
-        samples, scheduler, date_from, include_xml=scheduler is not None, floors=floors, extra_waits=extra
+        samples, scheduler, date_from, include_xml=scheduler is not None, floors=cutoffs if resumes else None,
+        # A load of a time range gives what the report over that range gives.
+        extra_waits=_stored_waits(stored, waits) if resumes else None,
     )
     new = report.join(cutoffs, "sql_instance", "left")
-    if date_from is None:
+    if resumes:
         new = new.filter(F.col("cutoff").isNull() | (F.col("event_time") > F.col("cutoff")))
     new = new.drop("cutoff")
     if ready_before is not None:
@@ -306,15 +341,17 @@ def load_samples(
     new = new.join(history.select(*KEY), KEY, "left_anti").transform(checkpointed)
     reached = cutoffs.unionByName(new.select("sql_instance", F.col("event_time").alias("cutoff")))
     reached = reached.groupBy("sql_instance").agg(F.max("cutoff").alias("cutoff"))
-    stored = spark.table(state).select(*WAIT_STATE_COLUMNS)
-    if date_from is not None:
+    if bound is not None:
+        # A server whose rows have all expired starts anew.
+        reached = reached.filter(F.col("cutoff") >= E.ts_lit(bound))
+    known = stored.select(*WAIT_STATE_COLUMNS)
+    if resumes:
+        known = known.unionByName(_marks(samples.select("sql_instance"), reached))
+    else:
         # A load of a time range has not seen all earlier waits of a new server.
         waits = waits.join(stored.select("sql_instance").distinct(), "sql_instance", "left_semi")
-    known = waits.select(*WAIT_STATE_COLUMNS).unionByName(stored)
-    last = _last_waits(known, reached).select(*WAIT_STATE_COLUMNS).transform(checkpointed)
-    history_append(spark, table, new)
-    last.write.insertInto(state, overwrite=True)
-    history_retention(spark, table, retention_days, now)
+    known = known.unionByName(waits.filter(F.col("wait_type").isNotNull()).select(*WAIT_STATE_COLUMNS))
+    return new, _last_waits(known, reached).select(*WAIT_STATE_COLUMNS).transform(checkpointed)
 
 
 # DuckDB statements over the same tables for the stored-table jobs.

@@ -105,7 +105,7 @@ def history_stream(
         return sorted(int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {staging_table}").collect())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        needed = H.not_yet_read(spark, staged(batch_id - 1), state).select(*S.RAW_COLUMNS)
+        needed = H.not_yet_read(staged(batch_id - 1), spark.table(state)).select(*S.RAW_COLUMNS)
         # The batch belongs to a session of its own, so what is added to it is read there.
         earlier = batch.sparkSession.read.schema(S.RAW_EVENTS).parquet(_write(needed))
         H.overwrite_partition(spark, staging_table, batch.select(*S.RAW_COLUMNS).unionByName(earlier), "batch_id", str(int(batch_id)))

@@ -45,7 +45,7 @@ def test_split_loads_equal_one_load(spark):
     rows = [[tuple(r)[1:] for r in spark.table(t).select(*columns).orderBy("event_time").collect()] for t in (split, whole)]
     assert rows[0] == rows[1]
     assert rows[1][1] == (10, 10, 100, 100)
-    state = [spark.table(H.wait_state_table(t)).select("sql_instance", "event_time", "wait_type", "max_wait_time").collect() for t in (split, whole)]
+    state = [H.wait_state(spark, t).select("sql_instance", "event_time", "wait_type", "max_wait_time").collect() for t in (split, whole)]
     assert state[0] == state[1] and len(state[0]) == 1
 
 
@@ -54,7 +54,7 @@ def test_second_load_skips_what_the_first_has_read(spark):
     later = sample("a", "2026-10-05T10:10:00.000Z", [("X", 30, 300)]) + [scheduler("a", "2026-10-05T10:06:00.000Z", 1)]
     table = f"t_skip_{uuid.uuid4().hex[:8]}"
     H.history_load(spark, frame(spark, first), table, 0)
-    unread = H.not_yet_read(spark, frame(spark, first + later), H.wait_state_table(table))
+    unread = H.not_yet_read(frame(spark, first + later), spark.table(H.wait_state_table(table)))
     assert unread.count() == 4 + 5
     H.history_load(spark, frame(spark, first + later), table, 0)
     last = spark.table(table).orderBy(F.desc("event_time")).first()
@@ -107,3 +107,22 @@ def test_a_load_that_ended_before_its_waits_were_stored_is_made_good(spark):
     for target in (table, once):
         H.history_load(spark, frame(spark, sum(days, [])), target, 0)
     assert sorted(map(str, spark.table(table).collect())) == sorted(map(str, spark.table(once).collect()))
+
+
+def test_idle_servers_resume_and_expired_ones_start_anew(spark):
+    idle = [sample("idle", f"2026-10-05T10:{m:02}:00.000Z") for m in (0, 5, 10)]
+    old = sample("old", "2026-09-01T10:00:00.000Z", [("X", 1, 10)])
+    table = f"t_idle_{uuid.uuid4().hex[:8]}"
+    H.history_load(spark, frame(spark, idle[0] + idle[1] + old), table, 30, "2026-10-06T00:00:00Z")
+    state = spark.table(H.wait_state_table(table))
+    assert H.not_yet_read(frame(spark, sum(idle, []) + old), state).groupBy("sql_instance").count().collect() == [("idle", 8), ("old", 4)]
+    assert H.wait_state(spark, table).count() == 0
+
+
+def test_a_load_of_a_time_range_gives_the_report_of_that_range(spark):
+    rows = [sample("a", f"2026-10-05T10:{m:02}:00.000Z", [("X", 10 + m, 100 + m)]) for m in (0, 5, 10)]
+    table = f"t_range_{uuid.uuid4().hex[:8]}"
+    H.history_load(spark, frame(spark, rows[0]), table, 0)
+    H.history_load(spark, frame(spark, rows[1] + rows[2]), table, 0, date_from="2026-10-05T10:04:00Z")
+    waits = ["average_wait_time", "average_wait_time_delta", "max_wait_time", "max_wait_time_delta"]
+    assert [tuple(r) for r in spark.table(table).orderBy("event_time").select(*waits).collect()] == [(0, 0, 0, 0), (0, 0, 0, 0), (15, 5, 105, 5)]
