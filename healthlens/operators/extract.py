@@ -112,25 +112,33 @@ def parse_diagnostics(raw: DataFrame, date_from=None, date_to=None) -> DataFrame
     return diagnostics_components(raw, date_from, date_to).drop("event_data")
 
 
-def parsed_events(raw: DataFrame, date_from=None, date_to=None, components=S.COMPONENTS) -> DataFrame:
+def parsed_events(raw: DataFrame, date_from=None, date_to=None, components=S.COMPONENTS, spread: bool = True) -> DataFrame:
     """Diagnostics events of the components with their parsed document ``p``.
 
     Events are dealt out by sample before they are parsed.  So their texts are
     shuffled once and parsed documents never, and the parse, which takes most of
-    the time, is spread evenly however few files the events come from.
+    the time, is spread evenly however few files the events come from.  Streams,
+    whose events come in small portions, can do without (``spread=False``).
     """
     dealt = (
         diagnostics_in_range(raw, date_from, date_to)
         .select(*KEY, "file_name", "raw_time", "event_data", payload_name(F.col("event_data")).alias("component"))
         .filter(F.col("component").isin(*components))
-        .repartition(*KEY)
     )
+    if spread:
+        dealt = dealt.repartition(*KEY)
     text = F.col("event_data")
     if raw.sparkSession.conf.get("spark.sql.caseSensitive") != "true":
         text = exact_names_only(text, components)
     return dealt.withColumn("p", F.from_xml(text, S.diagnostics_event(components), S.XML_OPTIONS))
 
 
+def payload_of(component: str) -> Column:
+    """The component's payload in the parsed document ``p``."""
+    data = F.try_element_at(F.filter(F.col("p.data"), lambda d: d["_name"] == F.lit("data")), F.lit(1))
+    return data["value"][component]
+
+
 def sample_rows(raw: DataFrame, date_from=None, date_to=None, components=S.COMPONENTS) -> DataFrame:
     """One row per ``(sql_instance, event_time)`` that has any kept component.
 
@@ -151,7 +159,6 @@ def kept_components(parsed: DataFrame, components=S.COMPONENTS, keys=KEY) -> Dat
     the check is therefore evaluated once.
     """
     bad = ~xml_is_valid(F.col("p"), F.col("event_data"))
-    data = F.try_element_at(F.filter(F.col("p.data"), lambda d: d["_name"] == F.lit("data")), F.lit(1))
     aggs = []
     columns = {name: COMPONENT_COLUMNS[name] for name in components}
     for name, column in columns.items():
@@ -159,7 +166,7 @@ def kept_components(parsed: DataFrame, components=S.COMPONENTS, keys=KEY) -> Dat
             bad.alias("bad"),
             F.col("raw_time").alias("raw_time"),
             F.col("event_data").alias("event_data"),
-            data["value"][name].alias("payload"),
+            payload_of(name).alias("payload"),
         )
         aggs.append(F.min(F.when(F.col("component") == F.lit(name), candidate)).alias(column))
     grouped = parsed.groupBy(*keys).agg(*aggs)
