@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from healthlens import schemas as S
 from healthlens.operators import analytics as N
+from healthlens.operators import availability as AV
 from healthlens.operators import blocking as B
+from healthlens.operators import error_families as EF
 from healthlens.operators import extract as X
 from healthlens.operators import feeds as FD
 from healthlens.operators import incidents as I
 from healthlens.operators import summaries as A
 from healthlens.operators import timeseries as W
+from healthlens.operators import trends as TR
+from healthlens.operators import wait_summaries as WS
 from healthlens.plans import history as H
 from healthlens.plans import report as R
 from healthlens.plans import requests as Q
@@ -318,6 +322,35 @@ def blocking_chains(spark, tables):
     return B.blocking_chains(_samples(spark, tables, S.QUERY_PROCESSING))
 
 
+def blocking_episodes(spark, tables):
+    samples = checkpointed(_samples(spark, tables, S.QUERY_PROCESSING))
+    return B.blocking_episodes(B.blocking_chains(samples), W.sample_intervals(samples))
+
+
+def unsynchronised_time(spark, tables):
+    return AV.unsynchronised_time(raw_events(spark, tables))
+
+
+def error_families(spark, tables):
+    return EF.error_families(raw_events(spark, tables))
+
+
+def memory_shifts(spark, tables):
+    return TR.memory_shifts(memory_pivot(spark, tables))
+
+
+def cpu_leading_waits(spark, tables):
+    samples = checkpointed(_samples(spark, tables, S.QUERY_PROCESSING, S.SYSTEM))
+    return TR.cpu_leading_waits(X.system_metrics(samples), W.wait_deltas(X.wait_details(samples)))
+
+
+def wait_percentiles(spark, tables):
+    """Stores the summaries in a scratch folder and answers from them."""
+    target = scratch_path(spark, "wait-summaries")
+    WS.write_wait_summaries(raw_events(spark, tables), target)
+    return WS.wait_percentiles(WS.read_wait_summaries(spark, target))
+
+
 def incident_timeline(spark, tables):
     return I.incident_timeline(raw_events(spark, tables), checkpointed(_samples(spark, tables)))
 

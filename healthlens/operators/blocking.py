@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from healthlens import schemas as S
@@ -75,3 +75,39 @@ def blocking_chains(samples: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("blocked", "blocking", "wait_ms", "statement")).alias("reports"))
         .select(*KEY, F.inline(find_heads("reports")))
     )
+
+
+def blocking_episodes(chains: DataFrame, intervals: DataFrame, most_minutes: int = 10) -> DataFrame:
+    """Blocking in successive samples as one episode, with its heads and its worst moment.
+
+    ``chains`` has the rows of `blocking_chains`, ``intervals`` those of all samples.
+    An episode ends before a sample without blocking and before a gap of more than
+    ``most_minutes``.
+    """
+    worst = F.struct((-F.col("blocked_sessions")).alias("order"), "head_session", "head_statement")
+    blocked = chains.groupBy(*KEY).agg(
+        F.collect_set("head_session").alias("heads"),
+        F.max("blocked_sessions").alias("most"),
+        F.max("longest_wait_ms").alias("longest"),
+        F.min(worst).alias("worst"),
+    )
+    # Samples count one up, so blocked neighbours have the same number less their place.
+    joined = intervals.select(*KEY, "rn", "prev_event_time").join(blocked, KEY)
+    by_time = Window.partitionBy("sql_instance").orderBy("event_time")
+    gap = F.unix_millis("event_time") - F.unix_millis("prev_event_time") > most_minutes * E.MINUTE_MS
+    starts = (F.col("rn") != F.coalesce(F.lag("rn").over(by_time), F.lit(-1)) + 1) | gap
+    episodes = joined.withColumn("starts", starts.cast("int")).withColumn("episode", F.sum("starts").over(by_time))
+    worst_of_all = F.min(F.struct("worst.order", "event_time", "worst.head_session", "worst.head_statement"))
+    return (
+        episodes.groupBy("sql_instance", "episode")
+        .agg(
+            F.min("event_time").alias("started"),
+            F.max("event_time").alias("ended"),
+            F.count("*").alias("samples"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("heads")))).alias("head_sessions"),
+            F.max("most").alias("most_blocked_sessions"),
+            F.max("longest").alias("longest_wait_ms"),
+            worst_of_all["head_statement"].alias("head_statement"),
+        )
+        .drop("episode")
+    )
