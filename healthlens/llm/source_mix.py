@@ -12,6 +12,10 @@ from healthlens.llm.text import free_name
 from healthlens.session import checkpointed
 
 MOST_SENT = 100_000
+#: Documents of this many words are half as attractive as endless ones, and how far
+#: attraction may move a document's inclusion probability towards 0 or 1.
+HALF_WORDS = 300
+LEANING = 0.5
 
 
 def word_count(text: Column) -> Column:
@@ -22,7 +26,7 @@ def word_count(text: Column) -> Column:
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_copies: float) -> DataFrame:
     """The words each source gives to the mix.
 
-    `sizes` holds one row per source: (source, source_size).  In code point
+    `sizes` holds one row per source: (source, source_size); other columns stay.  In code point
     order, null last, sources take the `weights` in turn.  Together they get
     `share` times all words, in proportion to their weights, but none more than
     `most_copies` times its own; what that leaves over goes to the others by
@@ -32,7 +36,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     order = Window.orderBy(F.col("source").asc_nulls_last())
     turn = F.pmod(F.row_number().over(order) - 1, F.lit(len(weights)))
     rows = sizes.select(
-        "source", "source_size", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn.cast("int") + 1).alias("weight")
+        "*", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn.cast("int") + 1).alias("weight")
     ).withColumn("limit", F.col("source_size") * float(most_copies))
     by_limit = Window.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
     everything = Window.partitionBy()
@@ -44,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     rows = rows.withColumn("level", level)
     common = F.max(F.when(~full, F.col("level"))).over(everything)  # that of the first source below its limit
     return rows.select(
-        "source", "source_size", F.when(full | common.isNull(), F.col("limit")).otherwise(F.least("limit", F.col("weight") * common)).alias("target")
+        *sizes.columns, F.when(full | common.isNull(), F.col("limit")).otherwise(F.least("limit", F.col("weight") * common)).alias("target")
     )
 
 
@@ -65,8 +69,10 @@ def mix_sources(
     copies.  A source that gives r times its words takes every document floor(r)
     times.  The rest comes from a Pareto order sample: each document draws
     random odds u/(1-u), which are divided by the odds of its inclusion
-    probability, r - floor(r); the documents with the smallest ratios are taken,
-    up to the ratio at which the words come nearest to the target.
+    probability; the documents with the smallest ratios are taken, up to the ratio
+    at which the words come nearest to the target.  The probabilities of a source
+    average r - floor(r) over its words and are higher for longer documents,
+    which hold more that stands together.
 
     u is a hash of the id and the text, so reruns agree, and rows that repeat a
     document share its fate.  Documents without words, and those of a source
@@ -82,20 +88,27 @@ def mix_sources(
         at, F.struct(F.col(source_col).alias("source"), word_count(text).alias("size"), ((bits + 0.5) / float(1 << 53)).alias("u"))
     )
     sized = drawn.select(f"{at}.*").transform(checkpointed)
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_copies)
+    attraction = F.col("size") / (F.col("size") + HALF_WORDS)
+    sizes = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.coalesce(F.try_divide(F.sum(attraction * F.col("size")), F.sum("size")), F.lit(0.0)).alias("common")
+    )
+    targets = source_targets(sizes, weights, share, most_copies)
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plans = targets.withColumn("certain", F.floor(ratio)).withColumn("inclusion", ratio - F.col("certain"))
     plans = plans.withColumn("need", F.col("inclusion") * F.col("source_size")).transform(checkpointed)
 
     same_source = F.col("p.source").eqNullSafe(F.col("d.source"))
 
-    def order(u: Column) -> Column:
-        ratio = (u / (1 - u)) / (F.col("inclusion") / (1 - F.col("inclusion")))
+    def order(u: Column, size: Column) -> Column:
+        # The leaning averages 0 over a source's words and stays between -1 and 1.
+        leaning = (size / (size + HALF_WORDS) - F.col("common")) / F.greatest("common", 1 - F.col("common"))
+        chance = F.col("inclusion") + LEANING * leaning * F.least("inclusion", 1 - F.col("inclusion"))
+        ratio = (u / (1 - u)) / (chance / (1 - chance))
         return ratio / (1 + ratio)  # from 0 to 1, in the same order
 
     bins = max(1, math.isqrt(sized.count()))
     ranked = sized.alias("d").join(_to_all(plans).alias("p"), same_source).where("inclusion > 0 and size > 0").select(
-        "d.source", "size", "need", order(F.col("u")).alias("order"), F.floor(order(F.col("u")) * bins).alias("bin")
+        "d.source", "size", "need", order(F.col("u"), F.col("size")).alias("order"), F.floor(order(F.col("u"), F.col("size")) * bins).alias("bin")
     )
     upwards = Window.partitionBy("source").orderBy("bin")
     filled = ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("need").alias("need"))
@@ -117,7 +130,7 @@ def mix_sources(
     ).transform(checkpointed)
 
     taken = drawn.alias("d").join(_to_all(plans).alias("p"), F.col("p.source").eqNullSafe(F.col(f"d.{at}.source")))
-    extra = F.when(F.col("inclusion") > 0, (order(F.col(f"{at}.u")) <= F.col("cut")).cast("long")).otherwise(F.lit(0))
+    extra = F.when(F.col("inclusion") > 0, (order(F.col(f"{at}.u"), F.col(f"{at}.size")) <= F.col("cut")).cast("long")).otherwise(F.lit(0))
     new = {
         "size": F.col(f"{at}.size"),
         "source_size": F.col("p.source_size"),

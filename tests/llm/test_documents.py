@@ -103,6 +103,11 @@ def test_mix_comes_near_its_targets(spark, docs, rows):
     assert sum(s.target for s in sources) == pytest.approx(1.5 * sum(s.source_size for s in sources))
     assert all(abs(s.taken - s.target) <= 7 and s.most <= 2 and s.target <= 2 * s.source_size + 1e-6 for s in sources)
     assert sorted(mixed.collect(), key=str) == sorted(mix_sources(spark.createDataFrame(many, SCHEMA)).collect(), key=str)
+    mixed.unpersist()
+    # Longer documents are likelier to be taken, so the odds move the sample.
+    half = mix_sources(spark.createDataFrame([(i, "word " * (20 if i % 2 else 2000), "a", None, None) for i in range(2000)], SCHEMA), share=0.5).where("copies > 0")
+    long, short = (half.where(f"doc_id % 2 = {odd}").count() for odd in (0, 1))
+    assert 1.2 * short < long
     odd = mix_sources(docs).collect()
     assert len(odd) == len(rows) and {r.size for r in odd if r.text is None} == {0}
 
