@@ -4,19 +4,20 @@ made-up rows.  All persons, addresses, keys and chats here are invented."""
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from healthlens.llm.chat_format import format_conversations, read_conversations
 from healthlens.llm.embedding_dedup import near_vectors
 from healthlens.llm.graph import connected_components
 from healthlens.llm.licenses import fit_licenses, license_scan
-from healthlens.llm.personal_data import KINDS, SpanModel, find_personal_data, fit_spans, redact
+from healthlens.llm.personal_data import KINDS, RULES, SpanModel, _examples, find_personal_data, fit_spans, redact
 
 
 def test_conversations_read_back(spark):
     rows = [(1, 0, "system", "</s>[INST] \\- \\\\"), (1, 1, "user", "["), (1, 2, "assistant", "<"), (2, 1, "assistant", "no question"),
             (2, None, "tool [/INST]", None), (3, 0, "user", "twice"), (3, 0, "user", "twice"), (None, 0, None, "x\ny")]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    written = format_conversations(turns).cache()
+    written = format_conversations(turns)
     back = sorted((str(r.conv_id), r.position, r.role, r.text, r.trained) for r in read_conversations(written).collect())
     assert back == sorted([
         ("1", 0, "system", rows[0][3], ""), ("1", 1, "user", "[", ""), ("1", 2, "assistant", "<", "<"), ("2", 0, "tool [/INST]", "", ""),
@@ -56,16 +57,41 @@ def test_proved_spans_and_redaction(personal):
     assert clean[0] == "é [email], [email][email]" and clean[3] == "[phone] now" and clean[4] is None and clean[7] == "1" * 100_000
 
 
-def test_trees_add_secrets(spark, personal):
-    rows = [(i, f"write to u{i}@mail.example.com or password=0123456789abcdef{i:04d}, page {i * 7919 % 100000:07d} of 0000000") for i in range(300)]
-    model = fit_spans(spark.createDataFrame(rows, "doc_id long, text string"))
-    made = spark.createDataFrame([(1, "token=fedcba98765432100000 end"), (2, "plain words only")], "doc_id long, text string")
-    assert {r.doc_id: r.text for r in redact(made, model).collect()} == {1: "[secret] end", 2: "plain words only"}
-    assert fit_spans(personal.limit(0)).trees == []
+@pytest.fixture(scope="module")
+def trees(personal):
+    return fit_spans(personal)
+
+
+@pytest.mark.parametrize("text, clean", [
+    ("set api_key=0123456789abcdef0123456789abcdef now", "set [secret] now"),
+    ("use token=fedcba9876543210 here", "use [secret] here"),
+    ("password = hunter2Secret!", "[secret]"),
+    ("call (555) 010-9999", "call [number]"),
+    ("write jane (at) host (dot) example", "write [contact]"),
+    ("ISBN 978-3-16-148410-0", None), ("at 2024-01-05 12:30:15 sharp", None), ("password: required", None),
+    ("order 1234567890", None), ("plain words only", None),
+])
+def test_trees_tell_secrets_from_look_alikes(spark, trees, text, clean):
+    made = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert redact(made, trees).first().text == (clean or text)
+
+
+def test_each_kind_is_found_with_few_mistakes(spark, trees):
+    planted = [(i, f"{cue}{value}", label) for i, (cue, value, label) in enumerate(_examples(1500, seed=99))]
+    made = spark.createDataFrame(planted, "doc_id long, text string, label double")
+    found = find_personal_data(made, trees, into="p").select("label", (F.size("p.spans") > 0).alias("hit"), F.coalesce(F.get("p.spans", F.lit(0))["kind"], F.lit(-1)).alias("kind"))
+    # What the rules prove by format alone is not the trees' doing.
+    hits = found.where(F.col("kind") >= len(RULES)).groupBy("kind").agg(F.avg("label").alias("precision")).collect()
+    assert len(hits) == 3 and all(r.precision > 0.9 for r in hits)
+    assert found.where("label = 1").agg(F.avg(F.col("hit").cast("int"))).first()[0] > 0.75
+
+
+def test_an_empty_table_still_gives_trees(personal):
+    assert set(fit_spans(personal.limit(0), examples=600).thresholds) <= set(KINDS)
 
 
 def test_long_secrets_go_to_their_end(spark):
-    every = SpanModel([(1.0, (1.0,))], threshold=0.0)  # takes all candidates
+    every = SpanModel([(1.0, (1.0,))], {kind: 0.0 for kind in KINDS})  # takes all candidates
     made = spark.createDataFrame([(1, "token = " + "0123456789abcdef" * 25 + " end")], "doc_id long, text string")
     assert redact(made, every).first().text == "[secret] end"
 
