@@ -97,7 +97,16 @@ def test_long_secrets_go_to_their_end(spark):
 
 
 def test_license_families(spark):
-    texts = ["Some prose.\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", "We released it to the public.", None, ""]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {(r.doc_id, r.paragraph, r.family, r.confirmed) for r in license_scan(docs, fit_licenses(docs)).collect()}
-    assert {(0, 1, "mit", True), (1, 0, "apache", True)} <= got and not any(r[3] for r in got if r[0] == 2)
+    apache = 'Licensed under the Apache License,\nVersion 2.0 (the "License"); you may not\nuse this file except in compliance with the License.'
+    cases = [
+        ("Some prose.\nReleased under the MIT License.", (1, "mit", True)), (apache, (0, "apache", True)), ("Title\n \nCC BY-SA 4.0", (1, "cc-by-sa", True)),
+        ("// SPDX-License-Identifier: MIT", (0, "mit", True)), ("BSD-3-Clause", (0, "bsd", True)),
+        ("Distributed under the Eclipse Public License 2.0", (0, "unknown", False)), ("Licensed under the terms of the Foo License", (0, "unknown", False)),
+        ("x " * 50_000 + "\n\nAll rights reserved.", (1, "proprietary", True)),
+        ("We released it to the public.", None), ("Der Mann mit dem Hund.", None), (None, None), ("", None),
+    ]
+    docs = spark.createDataFrame([(i, t, "x") for i, (t, _) in enumerate(cases)], "doc_id long, text string, paragraph string")
+    model = fit_licenses(docs)
+    got = {r.doc_id: (r.paragraph, r.family, r.confirmed) for r in license_scan(docs, model).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases) if want}
+    assert license_scan(docs.limit(0), model).count() == 0
