@@ -112,7 +112,10 @@ def fit_licenses(docs: DataFrame, text_col: str = "text", sample: int = SAMPLE,
     spark = docs.sparkSession
     first = F.substring(F.split(text_col, "\n", 2)[0], 1, 400)
     chosen = docs.select(F.xxhash64(text_col).alias("draw"), first.alias("text")).where("text <> '' and not lower(text) rlike 'licen|copyright|public domain|rights reserved|spdx'")
-    texts = [r.text for r in chosen.orderBy("draw", "text").limit(sample).collect()]
+    # A slice of the hashes that holds a few times the sample, so that few rows are sorted.
+    share = min(1.0, 4 * sample / max(1, docs.count()))
+    few = chosen.where(F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000) + 1).distinct()
+    texts = [r.text for r in few.orderBy("draw", "text").limit(sample).collect()]
     rows = _notices() + [("", t.format(v=v)) for t in ORDINARY for v in VERSIONS] + [("", t) for t in texts]
     examples = spark.createDataFrame(rows, "family string, text string").select("family", _grams(_words(F.col("text"))).alias("grams")).transform(checkpointed)
     vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=1.0).fit(examples.where("family <> ''"))
