@@ -20,17 +20,21 @@ from pyspark.sql import types as T
 from healthlens import schemas as S
 from healthlens.functions import expressions as E
 from healthlens.operators.feeds import keep_well_formed, filter_event_name, time_filter_before_parse
-from healthlens.sources.events import well_formed, xml_is_valid
+from healthlens.sources.events import NO_TAGS, xml_is_valid
 
 KEY = ["sql_instance", "event_time"]
 
 # The payload element: first element inside <value> of the first
 # <data name="data"> child.  The pattern finds it in events of the usual form.
-_COMPONENT_PATH = "name(/event/data[@name='data'][1]/value/*[1])"
 _COMPONENT_NAME = (
     r'(?s)<data\s(?:[^>]*\s)?name\s*=\s*"data"[^>]*(?<!/)>(?:(?!</data>).)*?<value(?:\s[^>]*)?(?<!/)>\s*<([A-Za-z_][\w.:-]*)'
 )
 
+# The same in two steps for other events: the start of the first such child, and
+# what follows it.
+_FIRST_DATA = r"""<data\s(?:[^>]*\s)?name\s*=\s*(?:"data"|'data')[^>]*?(?=/?>)"""
+_PAYLOAD_AFTER = r"^>(?:[^<]++|<(?!/data\s*>|value[\s/>]))*+<value(?:\s[^>]*)?(?<!/)>\s*<([A-Za-z_][\w.:-]*)"
+
 COMPONENT_COLUMNS = {
     S.QUERY_PROCESSING: "query_processing",
     S.SYSTEM: "system",
@@ -40,15 +44,15 @@ COMPONENT_COLUMNS = {
 
 
 def payload_name(event_data: Column) -> Column:
-    """Name of the payload element, or an empty text.
+    """Name of the payload element, or an empty text or NULL without one.
 
-    Events with comments, other quotes or more than one payload are looked up by
-    path, once they are known to be valid.
+    In events with comments, other quotes or more than one payload, the first data
+    child is looked for before its payload.
     """
     once = F.substring_index(event_data, '"data"', 2) == event_data
     unusual = event_data.contains("<!") | event_data.contains("'data'") | ~once
-    by_path = F.when(well_formed(event_data), F.xpath_string(event_data, F.lit(_COMPONENT_PATH)))
-    return F.when(unusual, by_path).otherwise(F.regexp_extract(event_data, _COMPONENT_NAME, 1))
+    after = F.get(F.split(F.regexp_replace(event_data, NO_TAGS, ""), _FIRST_DATA, 2), F.lit(1))
+    return F.when(unusual, F.regexp_extract(after, _PAYLOAD_AFTER, 1)).otherwise(F.regexp_extract(event_data, _COMPONENT_NAME, 1))
 
 
 def component_name(event_data: Column) -> Column:

@@ -19,7 +19,7 @@ from healthlens.functions import expressions as E
 _END_TAG = "</event>"
 
 # What may hold tags that are none, and the start and end tags of event elements.
-_NO_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+NO_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 _ROOT_IS_EVENT = r"(?s)^\s*(?:<\?xml[^>]*\?>\s*)?(?:<event[^<]*/>|<event[\s>].*</event\s*>)\s*$"
 _EVENT_TAGS = r"""<event(?:[\s/](?:[^<>"']|"[^"]*"|'[^']*')*)?>|</event\s*>"""
 
@@ -50,7 +50,7 @@ def with_times(events: DataFrame) -> DataFrame:
 
 def _prefixes_declared(event_data: Column) -> Column:
     """True when every prefix of a tag is declared, which the parser does not check."""
-    tags = F.regexp_replace(event_data, _NO_TAGS, "")
+    tags = F.regexp_replace(event_data, NO_TAGS, "")
     prefixes = F.regexp_extract_all(tags, F.lit(_PREFIXED_TAG), F.lit(1))
     declared = F.forall(prefixes, lambda p: F.contains(tags, F.concat(F.lit("xmlns:"), p, F.lit("="))))
     return F.when(event_data.rlike(_PREFIXED_TAG), declared).otherwise(F.lit(True))
@@ -59,7 +59,7 @@ def _prefixes_declared(event_data: Column) -> Column:
 def _one_event(event_data: Column) -> Column:
     """True when the text is one event element, with nothing but a declaration,
     comments and white space around it.  Events may be nested in its payload."""
-    bare = F.regexp_replace(event_data, _NO_TAGS, "")
+    bare = F.regexp_replace(event_data, NO_TAGS, "")
 
     def follow(seen: Column, tag: Column) -> Column:
         step = F.when(tag.endswith("/>"), 0).when(tag.startswith("</"), -1).otherwise(1)
