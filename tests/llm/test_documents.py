@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from healthlens.llm.quality import fit_quality, quality_score
 from healthlens.llm.simhash import near_duplicates
 from healthlens.llm.source_mix import mix_sources
 from healthlens.llm.token_counts import token_count
+from healthlens.llm.word_contexts import CONTEXTS, Vocabulary, WordMixer
 
 SCHEMA = "doc_id long, text string, source string, n_words string, size string"
 
@@ -147,6 +149,37 @@ def test_language_model_counts_and_probabilities(spark, docs, rows, monkeypatch)
     assert all(r.score < 0 and r.bits_per_byte > 0 for r in got)
 
 
+def test_language_model_knows_which_words_follow(spark):
+    draw = random.Random(4)
+    follow = {w: draw.sample(range(60), 3) for w in range(60)}
+
+    def text():
+        word, out = draw.randrange(60), []
+        for _ in range(60):
+            out.append(f"w{word:02d}")
+            word = draw.choice(follow[word])
+        return out
+
+    made = [text() for _ in range(3000)]
+    held = made[:200]
+    mixed = [draw.sample(t, len(t)) for t in held]
+    new = [(i, " ".join(t), None) for i, t in enumerate([*held, *mixed])]
+    learned = spark.createDataFrame([(i, " ".join(t), None) for i, t in enumerate(made[200:])], "doc_id long, text string, word string")
+    scores = {r.doc_id: r for r in language_model.score(spark.createDataFrame(new, learned.schema), language_model.train(learned)).collect()}
+    assert all(scores[i].score > scores[i + 200].score for i in range(200))
+    assert sum(scores[i].score for i in range(200)) > 0.6 * sum(scores[i].base_score for i in range(200))
+
+
+def test_word_codes_share_out_all_probability():
+    n = [1, 500, 3, 70_000, 2, 2, 9]
+    words = Vocabulary.of(np.arange(7), np.array(n), 4)
+    mixer = WordMixer(words, 20).restore(np.zeros(0, int), np.zeros((0, 2)))
+    places = np.arange(8)
+    found = 10 ** mixer.log10(places, np.zeros((CONTEXTS, 8), np.uint32))
+    assert found.sum() == pytest.approx(1, abs=0.02)
+    assert found[3] == pytest.approx(70_000 / sum([*n, 4]), abs=0.02)
+
+
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates(none).count() == 0
