@@ -317,14 +317,19 @@ def load_outcome(
     bound: dt.datetime | None = None,
     date_from=None,
     ready_before: DataFrame | None = None,
+    starts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The report rows that a load adds to `history`, and the wait state it leaves,
-    given the state `stored` before and the oldest time `bound` that is kept."""
+    given the state `stored` before and the oldest time `bound` that is kept.
+
+    ``starts`` (sql_instance, cutoff) loads a time range of its own for each server,
+    as ``date_from`` does for all.
+    """
     cutoffs = history.groupBy("sql_instance").agg(F.max("event_time").alias("cutoff"))
     waits = X.wait_details(samples)
-    resumes = date_from is None
+    resumes = date_from is None and starts is None
     report = report_from_samples(
-        samples, scheduler, date_from, include_xml=scheduler is not None, floors=cutoffs if resumes else None,
+        samples, scheduler, date_from, include_xml=scheduler is not None, floors=cutoffs if resumes else starts,
         # A load of a time range gives what the report over that range gives.
         extra_waits=_stored_waits(stored, waits) if resumes else None,
     )

@@ -5,13 +5,18 @@ switch, as one call of the health check would.  Every event that any request
 selects is parsed once; its parsed form then joins the requests that read its
 file.  All report requests run as one plan, in which the request id becomes
 part of the server key, so the windows, joins and groupings of the report keep
-requests apart.  History requests change a shared table and so run one after
-another, over the same parsed events.
+requests apart.  History requests take turns: as a load changes nothing of other
+servers but what expires, each turn runs one request of every server together, over
+the same parsed events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from bisect import bisect_left
+from collections import Counter
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from healthlens import schemas as S
@@ -95,26 +100,89 @@ def requested_reports(raw: DataFrame, log_files: DataFrame, requests: DataFrame)
     return out.select(*cols)
 
 
+_TURNS = "request_id long, sql_instance string, turn int, resumes boolean, oldest timestamp"
+
+
+def _turns(requests: list[Row], now: dt.datetime) -> list[tuple]:
+    """The turn of each request, given in order, among those of its server.
+
+    `oldest` is the oldest time that all loads from the server's previous request up
+    to this one keep.  A last turn without requests tells what is kept at the end.
+    """
+    bounds: list[dt.datetime | None] = []
+    strictest: list[int] = []  # places of bounds that are later than all after them
+    previous: dict[str, int] = {}
+    count: Counter = Counter()
+    turns = []
+
+    def kept_since(place: int) -> dt.datetime | None:
+        return next((bounds[i] for i in strictest[bisect_left(strictest, place) :][:1]), None)
+
+    for place, req in enumerate(requests):
+        server = req["sql_instance"]
+        turns.append((req["request_id"], server, count[server], req["date_from"] is None, kept_since(previous.get(server, 0))))
+        bounds.append(H.oldest_kept(req["retention_days"], now))
+        if bounds[-1] is not None:
+            while strictest and bounds[strictest[-1]] <= bounds[-1]:
+                strictest.pop()
+            strictest.append(place)
+        previous[server] = place
+        count[server] += 1
+    last = max(count.values(), default=0)
+    return turns + [(None, server, last, None, kept_since(place)) for server, place in previous.items()]
+
+
+def _kept(rows: DataFrame, due: DataFrame) -> DataFrame:
+    """The rows that have not expired since the previous turn of their server."""
+    oldest = due.select("sql_instance", "oldest")
+    return rows.join(oldest, "sql_instance", "left").filter(F.col("oldest").isNull() | (F.col("event_time") >= F.col("oldest"))).drop("oldest")
+
+
+def _without_unwanted_xml(report: DataFrame, run: DataFrame) -> DataFrame:
+    flags = run.select("sql_instance", "include_xml").distinct()
+    columns = {c: F.when(F.col("include_xml"), F.col(c)) for c in S.XML_COLUMNS}
+    return report.join(flags, "sql_instance").withColumns(columns).select(*S.REPORT_COLUMNS)
+
+
 def requested_history_loads(
     spark: SparkSession, raw: DataFrame, log_files: DataFrame, requests: DataFrame, table: str, now=None
 ) -> None:
-    """Runs each history request as an incremental load, in request order.
+    """Leaves the history as if each history request had run as an incremental load,
+    in request order.
 
-    The requests themselves are a small table; each one becomes its own
-    distributed load of the events it selects, which are parsed and written once.
+    The requests themselves are a small table.  There are as many turns as one server
+    has requests; the events they select are parsed and written once.  The table
+    changes at the end: what no load keeps expires, then the new rows are added.
     """
+    now = E.to_utc(now, dt.datetime.now(dt.timezone.utc))
     reqs = requests.filter(F.col("store_in_history"))
+    ordered = reqs.orderBy("requested_at", "request_id").collect()
+    H.history_create(spark, table)
+    if not ordered:
+        return
+    turns = _turns(ordered, now)
+    planned = written(spark.createDataFrame(turns, _TURNS), "turns")
     runs = selected_files(log_files, reqs)
     diagnostics, scheduler = (written(events, "parsed") for events in _parsed(raw, runs))
-    for req in reqs.orderBy("requested_at", "request_id").collect():
-        run = runs.filter(F.col("request_id") == F.lit(req["request_id"]))
-        with_xml = req["include_xml"] is not False
-        H.load_samples(
-            spark,
-            checkpointed(X.kept_components(_read_by(diagnostics, run))),
-            _read_by(scheduler, run, SCHEDULER_MINUTES) if with_xml else None,
-            table,
-            retention_days=req["retention_days"],
-            now=now,
-            date_from=req["date_from"],
-        )
+    waits_table = H.ensure_wait_state(spark, table)
+    keys, waits, added = spark.table(table).select(*H.KEY), spark.table(waits_table), None
+    for turn in range(turns[-1][2] + 1):
+        due = planned.filter(F.col("turn") == turn)
+        keys = checkpointed(_kept(keys, due))
+        added = None if added is None else _kept(added, due)
+        # A server whose rows have all expired starts anew.
+        waits = waits.join(keys.select("sql_instance").distinct(), "sql_instance", "left_semi")
+        for resumes in sorted({t[3] for t in turns if t[2] == turn and t[0] is not None}):
+            run = runs.join(due.filter(F.col("resumes") == resumes).select("request_id"), "request_id", "left_semi")
+            starts = run.select("sql_instance", E.round_to_minute(F.col("lo")).alias("cutoff")).distinct()
+            new, waits = H.load_outcome(
+                checkpointed(X.kept_components(_read_by(diagnostics, run))),
+                _read_by(scheduler, run.filter("include_xml"), SCHEDULER_MINUTES),
+                keys, waits, starts=None if resumes else starts,
+            )
+            keys = keys.unionByName(new.select(*H.KEY))
+            new = _without_unwanted_xml(new, run)
+            added = new if added is None else added.unionByName(new)
+    H.history_retention(spark, table, min((r["retention_days"] for r in ordered if (r["retention_days"] or 0) > 0), default=None), now)
+    H.history_append(spark, table, added)
+    waits.select(*H.WAIT_STATE_COLUMNS).transform(checkpointed).write.insertInto(waits_table, overwrite=True)
