@@ -72,7 +72,7 @@ def _sample_columns(samples: DataFrame, include_xml: bool) -> DataFrame:
     ]
     if include_xml:
         cols += [X.fragment(c).alias(c) for c in X.FRAGMENTS]
-    return complete_samples(samples).select(*cols)
+    return A.with_memory(complete_samples(samples)).select(*cols)
 
 
 def _finish(report: DataFrame, include_xml: bool, keep_xml_columns: bool) -> DataFrame:

@@ -10,6 +10,7 @@ from healthlens import schemas as S
 from healthlens.operators import analytics as N
 from healthlens.operators import extract as X
 from healthlens.operators import feeds as FD
+from healthlens.operators import summaries as A
 from healthlens.operators import timeseries as W
 from healthlens.plans import history as H
 from healthlens.plans import report as R
@@ -103,3 +104,15 @@ def test_names_are_case_sensitive(spark):
     raw = frame(spark, [raw_row("a", diag(f"{DAY}10:00:00.000Z", odd))])
     found = X.system_metrics(X.sample_rows(raw, components=[S.SYSTEM])).first()
     assert tuple(found)[2:] == (None, None, None, None, 2)
+
+
+def test_memory_counters_take_the_largest_value_of_a_description(spark):
+    entries = [("Working Set", "5"), ("working set", " 70 "), ("WORKING SET", "9"), ("Pages Free", "none"), ("Pages Free", "-3")]
+    listed = "".join(f'<entry description="{d}" value="{v}"/>' for d, v in entries)
+    payload = f'<resource><memoryReport name="{S.MEMORY_MANAGER}">{listed}<entry value="1"/></memoryReport></resource>'
+    samples = X.sample_rows(frame(spark, [raw_row("a", diag(f"{DAY}10:00:00.000Z", payload))]))
+    (row,) = A.memory_pivot(samples).collect()
+    assert (row.working_set, row.pages_free, row.page_faults) == (70, -3, None)
+    # The entries are prepared once, not for each of the 26 counters.
+    pivot = A.with_memory(samples).select(*A.memory_pivot_columns())
+    assert pivot._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
