@@ -19,8 +19,6 @@ from healthlens.session import checkpointed
 #: Words that come at least once in so many tokens have codes of their own;
 #: there are no more than that.
 FREQUENT = 1 << 22
-#: One in so many distinct words corrects the weights of the spelling model.
-WORDS_PER_LESSON = 8
 PAIRS = "slot long, a double, b double"
 
 
@@ -81,7 +79,7 @@ def learn_spelling(counts: DataFrame) -> ContextMixer:
         ones, times, lessons = np.zeros(SLOTS * len(ORDERS), np.float32), np.zeros(SLOTS * len(ORDERS), np.float32), []
         for batch in batches:
             words = [w.encode() for w in batch.column(0).to_pylist()]
-            lessons += words[::WORDS_PER_LESSON]
+            lessons += words
             for _, bits, slots in word_bits(words) if words else ():
                 np.add.at(times, slots.ravel(), np.float32(1))
                 np.add.at(ones, slots[:, bits == 1].ravel(), np.float32(1))

@@ -26,8 +26,6 @@ LEVELS = 24 * 8 + 1
 KEPT_WORDS = 400_000
 #: Few enough for the arrays to stay in a processor's cache.
 TOKENS_AT_ONCE = 2_000
-#: One in so many stretches of text corrects the weights.
-STRETCHES_PER_LESSON = 4
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _NODE, _SPREAD = np.uint32(0x85EBCA6B), np.uint32(0x9E3779B1)
 
@@ -143,7 +141,6 @@ class WordMixer:
         self.weights = (often / often.sum(axis=1, keepdims=True)).astype(np.float32)
         self.slopes = np.zeros((GATES, CONTEXTS + 1))
         self.met = np.zeros(GATES)
-        self.stretches = 0
         self.refined = np.zeros((256 * LEVELS, 2))
 
     def bits(self, places: np.ndarray, contexts: np.ndarray) -> tuple:
@@ -171,30 +168,29 @@ class WordMixer:
         return mixed, gate, cell
 
     def learn(self, places: np.ndarray, contexts: np.ndarray, rate: float = 0.02) -> None:
-        """Reads the tokens in order and counts their bits.  Every few stretches,
-        one is first predicted from what came before it, to correct the weights."""
+        """Reads the tokens in order and counts their bits.  Each stretch is first
+        predicted from what came before it, to correct the weights."""
         for at in range(0, len(places), TOKENS_AT_ONCE):
             part = slice(at, at + TOKENS_AT_ONCE)
             _, node, bit, slots = self.bits(places[part], contexts[:, part])
-            if self.stretches % STRETCHES_PER_LESSON == 0:
-                odds, seen = _odds_and_seen(self.ways.take(slots * 2), self.ways.take(slots * 2 + 1))
-                odds = np.concatenate([self.vocabulary.odds.take(node)[None], odds])
-                mixed, gate, cell = self.mix(odds, seen, node)
-                miss = bit - 1 / (1 + np.exp(-mixed))
-                slope = np.stack([np.bincount(gate, miss * o, GATES) for o in odds], axis=1)
-                self.slopes += slope * slope
-                self.weights += (rate * slope / np.sqrt(self.slopes + 1e-9)).astype(np.float32)
-                self.met += np.bincount(gate, minlength=GATES)
-                np.add.at(self.refined.reshape(-1), cell * 2 + bit, 1.0)
-            self.stretches += 1
+            odds, seen = _odds_and_seen(self.ways.take(slots * 2), self.ways.take(slots * 2 + 1))
+            odds = np.concatenate([self.vocabulary.odds.take(node)[None], odds])
+            mixed, gate, cell = self.mix(odds, seen, node)
+            miss = bit - 1 / (1 + np.exp(-mixed))
+            slope = np.stack([np.bincount(gate, miss * o, GATES) for o in odds], axis=1)
+            self.slopes += slope * slope
+            self.weights += (rate * slope / np.sqrt(self.slopes + 1e-9)).astype(np.float32)
+            self.met += np.bincount(gate, minlength=GATES)
+            np.add.at(self.refined.reshape(-1), cell * 2 + bit, 1.0)
             np.add.at(self.ways, (slots * 2 + bit).ravel(), np.uint32(1))
 
     def learned(self) -> tuple[np.ndarray, np.ndarray]:
         """All that was learned as (places, pairs); the pairs of several mixers can be added."""
         weighed = np.stack([self.weights * self.met[:, None], np.repeat(self.met[:, None], CONTEXTS + 1, 1)], axis=2).reshape(-1, 2)
-        pairs = np.concatenate([self.ways.reshape(-1, 2), weighed, self.refined])
-        used = np.flatnonzero(pairs.any(axis=1))
-        return used, pairs[used]
+        # Only the slots in use are copied, as most are not.
+        ways, others = self.ways.reshape(-1, 2), np.concatenate([weighed, self.refined])
+        used, met = np.flatnonzero(ways[:, 0] | ways[:, 1]), np.flatnonzero(others.any(axis=1))
+        return np.append(used, len(ways) + met), np.concatenate([ways[used], others[met]])
 
     def restore(self, places: np.ndarray, pairs: np.ndarray) -> WordMixer:
         """Takes over added-up pairs, and works out what scoring looks up."""

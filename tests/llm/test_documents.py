@@ -186,3 +186,15 @@ def test_empty_tables(spark, docs):
     assert find_test_passages(none, items).count() == 0 and find_test_passages(docs, items).where("n_hit > 0").count() == 0
     assert mix_sources(none).count() == 0
     assert language_model.score(none, language_model.train(none)).count() == 0
+
+
+def test_language_model_learns_from_every_stretch_of_text():
+    words = np.arange(50)
+    vocabulary = Vocabulary.of(words, np.full(50, 200), 1)
+    mixer = WordMixer(vocabulary, 10)
+    places = np.tile(words, 200)
+    mixer.learn(places, np.zeros((2, len(places)), np.uint32))
+    assert mixer.met.sum() == mixer.refined.sum() == vocabulary.length[places].sum()
+    counted = mixer.ways.sum()
+    slots, pairs = mixer.learned()
+    assert pairs[slots < len(mixer.ways) // 2].sum() == counted
