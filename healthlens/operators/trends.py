@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from healthlens.functions import expressions as E
+from healthlens.session import in_small_parts
 
 SHIFTING_COUNTERS = ("available_physical_memory", "working_set", "target_committed", "current_committed", "pages_in_use")
 #: Values that make a baseline; how far a value may count; the drift that is
@@ -89,7 +90,7 @@ def cpu_leading_waits(system: DataFrame, deltas: DataFrame) -> DataFrame:
     # The built-in correlation fails where one side never changes.
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     lags = (
-        lagged.join(cpu, ["sql_instance", "slot"])
+        in_small_parts(lagged, "sql_instance", "slot").join(cpu, ["sql_instance", "slot"])
         .groupBy("sql_instance", "wait_type", "lag")
         .agg(F.count("*").alias("pairs"), correlation.alias("correlation"), ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("vary"))
         .filter(F.col("vary") & (F.col("pairs") >= LEAST_PAIRS))

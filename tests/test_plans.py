@@ -1,6 +1,11 @@
 """Plan properties of the report: no Python UDF, no cartesian product or
 nested-loop join, every window partitioned, and one XML parse per event."""
 
+import re
+
+from events_xml import frame, raw_row
+
+from healthlens import jobs
 from healthlens.plans import report as R
 from healthlens.operators import analytics as N, extract as X
 from healthlens.sources import events as EV
@@ -32,3 +37,11 @@ def test_top_requests_limits_before_shuffle(spark, data_dir):
     raw = EV.read_raw_events(spark, f"{data_dir}/sf0.001/raw_events.parquet")
     plan = _plan(N.top_cpu_requests(X.cpu_requests(X.sample_rows(raw))))
     assert "WindowGroupLimit" in plan
+
+
+def test_waits_are_paired_with_cpu_use_in_small_parts(spark, tmp_path):
+    """Adaptive execution merges partitions unless their number is asked for."""
+    frame(spark, [raw_row("a", '<event timestamp="2026-10-05T10:00:00.000Z"/>')]).write.parquet(f"{tmp_path}/raw_events.parquet")
+    plan = _plan(jobs.cpu_leading_waits(spark, str(tmp_path)))
+    for keys in (r"sql_instance#\d+, wait_type#\d+", r"sql_instance#\d+, slot#\d+L?"):
+        assert re.search(rf"hashpartitioning\({keys}, \d+\), REPARTITION_BY_NUM", plan)
