@@ -31,9 +31,14 @@ def staged_rows(feeds: DataFrame) -> DataFrame:
     return feeds.select(*[f.name for f in STAGED.fields])
 
 
+def gathered_rows(feeds: DataFrame) -> DataFrame:
+    """Staged rows of which those of a partition meet in few tasks, so that few files
+    are written.  Adaptive execution splits a large partition."""
+    return staged_rows(feeds).hint("rebalance", *[F.col(c) for c in PARTITIONS])
+
+
 def write_staged(feeds: DataFrame, target: str) -> None:
-    # Rows of a partition meet in few tasks, and a large partition is split.
-    staged_rows(feeds).hint("rebalance", *[F.col(c) for c in PARTITIONS]).write.partitionBy(*PARTITIONS).parquet(target)
+    gathered_rows(feeds).write.partitionBy(*PARTITIONS).parquet(target)
 
 
 def read_staged(spark: SparkSession, target: str) -> DataFrame:

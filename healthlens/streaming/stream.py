@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from healthlens import schemas as S
 from healthlens.operators.feeds import all_feeds
 from healthlens.plans import history as H
-from healthlens.plans.staging import PARTITIONS, staged_rows
+from healthlens.plans.staging import PARTITIONS, gathered_rows
 from healthlens.session import scratch_path
 from healthlens.sources.events import event_scan
 
@@ -39,7 +39,7 @@ def stage_events_stream(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Stages the nine feeds of newly arrived files until none are left."""
-    feeds = staged_rows(all_feeds(_source(spark, source_dir, max_files_per_trigger)))
+    feeds = gathered_rows(all_feeds(_source(spark, source_dir, max_files_per_trigger), spread=True))
     query = (
         feeds.writeStream.format("parquet")
         .partitionBy(*PARTITIONS)

@@ -116,3 +116,20 @@ def test_memory_counters_take_the_largest_value_of_a_description(spark):
     # The entries are prepared once, not for each of the 26 counters.
     pivot = A.with_memory(samples).select(*A.memory_pivot_columns())
     assert pivot._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
+
+
+def test_feeds_in_one_pass_keep_the_range_of_each(spark):
+    times = ("09:53", "09:54", "10:00", "11:00", "11:01")
+    rows = [scheduler("a", f"{DAY}{t}:00.000Z", 1) for t in times]
+    rows += [raw_row("a", event("wait_info", f"{DAY}{t}:00.000Z", ""), "wait_info", S.HEALTH_SESSION) for t in times]
+    rows.append(raw_row("a", "broken"))
+    for spread in (False, True):
+        found = FD.all_feeds(frame(spark, rows), f"{DAY}10:00:00Z", f"{DAY}11:00:00Z", spread=spread)
+        assert _minutes(found.filter("feed = 'scheduler_monitor'")) == ["09:54", "10:00", "11:00"]
+        assert _minutes(found.filter("feed = 'wait_info'")) == ["10:00", "11:00"]
+
+
+def test_events_are_dealt_out_before_their_xml_is_checked(spark):
+    checked = FD.all_feeds(frame(spark, sample("a", f"{DAY}10:00:00.000Z")), spread=True)
+    after, before = checked._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "from_xml" in after and "from_xml" not in before
