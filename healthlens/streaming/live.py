@@ -23,6 +23,7 @@ from healthlens import schemas as S
 from healthlens.functions import expressions as E
 from healthlens.operators import extract as X
 from healthlens.plans import history as H
+from healthlens.session import where_dealt
 from healthlens.sources.events import xml_is_valid
 from healthlens.streaming.stream import DEFAULT_LATENESS, _source
 
@@ -103,7 +104,7 @@ class OpenSamples(StatefulProcessor):
 
 def component_events(raw: DataFrame) -> DataFrame:
     """One row per valid event of a component, with what a live sample shows of it."""
-    parsed = X.parsed_events(raw, spread=False)
+    parsed = X.parsed_events(raw)
     metrics = []
     for component, columns in METRICS.items():
         for column, attribute in columns.items():
@@ -111,7 +112,7 @@ def component_events(raw: DataFrame) -> DataFrame:
             if column == "os_cpu_utilization":
                 value = value - E.parse_long(X.payload_of(component)["_sqlCpuUtilization"])
             metrics.append(F.when(F.col("component") == component, value).alias(column))
-    valid = parsed.filter(xml_is_valid(F.col("p"), F.col("event_data")))
+    valid = where_dealt(parsed, xml_is_valid(F.col("p"), F.col("event_data")))
     times = [F.unix_millis(c).alias(c) for c in ("event_time", "raw_time")]
     return valid.select("sql_instance", "component", *times, "event_data", *metrics)
 

@@ -31,3 +31,10 @@ def test_late_components_complete_their_sample(spark):
         ("a", "06 10:00"): ([], 512, 40),
         ("days-behind", "01 08:00"): (["queryProcessing", "ioSubsystem"], None, 40),
     }
+
+
+def test_events_are_dealt_out_before_they_are_parsed(spark):
+    events = live.component_events(frame(spark, sample("a", "2026-10-05T10:00:00.000Z")))
+    after, before = events._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "from_xml" in after and "from_xml" not in before
+    assert events.count() == 4
