@@ -62,6 +62,13 @@ def test_incident_timeline(spark):
     assert tuple(found[0])[2:7] == ("wait_info", "LOCK", 5, 61, "x < 1")
 
 
+def test_only_incidents_are_checked(spark):
+    """Health samples and scheduler events, most of a log, are left out by name before any XML is read."""
+    plan = I.incident_events(frame(spark, sample("a", "2026-10-05T10:00:00.000Z")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "wait_info" in plan
+    assert S.DIAGNOSTICS_EVENT_NAME not in plan and S.SCHEDULER_MONITOR_EVENT_NAME not in plan
+
+
 def test_chain_heads():
     chain = [(2, 1, 10, "b"), (3, 2, 30, "z"), (3, 2, 20, "y"), (4, 1, None, "a")]
     assert B.chain_heads(chain) == [(1, 3, 30, "a")]
